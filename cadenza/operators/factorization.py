@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.functions.vectors import dot
-from cadenza.operators.sizing import broadcast_if_small, salted_join
+from cadenza.operators.sizing import salted_join
 
 #: Implicit ALS settings of the per-segment models.
 ALS_PARAMS = {"rank": 10, "maxIter": 5, "regParam": 0.01, "alpha": 1.0, "seed": 42}
@@ -107,7 +107,7 @@ def top_k_by_dot(queries: DataFrame, targets: DataFrame, k: int) -> DataFrame:
     w = Window.partitionBy("cluster_id", "features").orderBy(F.desc("score"), "target_id")
     top = (scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
            .select("cluster_id", "features", "rank", "target_id", "score"))
-    out = queries.join(broadcast_if_small(top), ["cluster_id", "features"])
+    out = queries.join(top, ["cluster_id", "features"])
     return out.select("cluster_id", F.col("id").alias("query_id"), "rank",
                       "target_id", "score")
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadenza.operators.sizing import broadcast_if_small
 
 #: Penn Treebank tags kept for lyric features and the word class each names.
 WORD_CLASSES = {
@@ -43,10 +42,9 @@ def user_artist_vectors(top_artists: DataFrame, artist_index: DataFrame,
                         k: int = 3) -> DataFrame:
     """``[id of rank 1, ..., id of rank k]`` per listener with k top artists.
 
-    ``artist_index`` is ``(artist, artist_idx)``; it is bounded by the number
-    of artists and joined by broadcast when its size allows.
+    ``artist_index`` is ``(artist, artist_idx)``.
     """
-    joined = top_artists.join(broadcast_if_small(artist_index), "artist")
+    joined = top_artists.join(artist_index, "artist")
     slots = [F.max(F.when(F.col("rank") == r, F.col("artist_idx"))).alias(f"s{r}")
              for r in range(1, k + 1)]
     agg = joined.groupBy("user_id").agg(*slots)
@@ -61,16 +59,14 @@ def user_artist_vectors(top_artists: DataFrame, artist_index: DataFrame,
 
 def tag_vocabulary(vocabulary: DataFrame, lexicon: DataFrame) -> DataFrame:
     """One tag per vocabulary word: the first tag of the lexicon entry whose
-    word equals it exactly, or null.  The lexicon is a fixed table joined by
-    broadcast when its size allows."""
-    lex = broadcast_if_small(lexicon.select(
-        "word", F.get(F.col("tags"), 0).alias("tag")))
+    word equals it exactly, or null."""
+    lex = lexicon.select("word", F.get(F.col("tags"), 0).alias("tag"))
     return vocabulary.join(lex, "word", "left").select("word_id", "word", "tag")
 
 
 def lyrics_with_tags(lyrics: DataFrame, word_tags: DataFrame) -> DataFrame:
     """Each lyrics row with its word's tag (null when untagged)."""
-    tags = broadcast_if_small(word_tags.select("word_id", "tag"))
+    tags = word_tags.select("word_id", "tag")
     return lyrics.join(tags, "word_id", "left").select(
         "track_id", "word_id", "word_count", "tag")
 

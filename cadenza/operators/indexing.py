@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cadenza.operators.sizing import broadcast_if_small
 
 _INT_MAX = 2**31 - 1
 _LOW_BITS = (1 << 33) - 1
@@ -64,8 +63,8 @@ def encode_ratings(user_artist: DataFrame, indexes: DataFrame) -> DataFrame:
     and the summed play count as a double rating."""
     users = indexes.where(F.col("kind") == "user").select(
         F.col("key").alias("user_id"), F.col("idx").alias("user_idx"))
-    artists = broadcast_if_small(indexes.where(F.col("kind") == "artist").select(
-        F.col("key").alias("artist"), F.col("idx").alias("artist_idx")))
+    artists = indexes.where(F.col("kind") == "artist").select(
+        F.col("key").alias("artist"), F.col("idx").alias("artist_idx"))
     return (user_artist.join(users, "user_id").join(artists, "artist")
             .select(_as_int(F.col("user_idx"), "user").alias("user_idx"),
                     _as_int(F.col("artist_idx"), "artist").alias("artist_idx"),
@@ -81,7 +80,4 @@ def index_of(indexes: DataFrame, kind: str, key_name: str, idx_name: str) -> Dat
 def decode_ids(rows: DataFrame, indexes: DataFrame, kind: str, idx_col: str,
                name_col: str) -> DataFrame:
     """Replace the dense id in ``idx_col`` by its name in ``name_col``."""
-    index = index_of(indexes, kind, name_col, idx_col)
-    if kind == "artist":
-        index = broadcast_if_small(index)
-    return rows.join(index, idx_col)
+    return rows.join(index_of(indexes, kind, name_col, idx_col), idx_col)

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.functions.vectors import centres_literal, nearest_centre
-from cadenza.operators.sizing import broadcast_if_small
 
 FARTHEST = "farthest"
 NEAREST = "nearest"
@@ -34,7 +33,7 @@ def expand_seed_artists(top_users: DataFrame, top_artists: DataFrame,
     cands = (hop.join(best, "user_idx")
              .groupBy("cluster_id", "seed_idx", "cand_idx").agg(F.max("score").alias("score"))
              .where(F.col("cand_idx") != F.col("seed_idx")))
-    names = broadcast_if_small(artist_index)
+    names = artist_index
     named = (cands.join(names.select(F.col("artist_idx").alias("seed_idx"),
                                      F.col("artist").alias("seed")), "seed_idx")
              .join(names.select(F.col("artist_idx").alias("cand_idx"), "artist"), "cand_idx"))
@@ -71,7 +70,7 @@ def choose_seed_clusters(requests: DataFrame, artist_index: DataFrame,
     rejects with a reason.
     """
     seeds = requests.select("msg_offset", F.posexplode("items").alias("pos", "artist"))
-    found = seeds.join(broadcast_if_small(artist_index), "artist", "left")
+    found = seeds.join(artist_index, "artist", "left")
     per = found.groupBy("msg_offset").agg(
         F.count(F.lit(1)).alias("n"), F.count("artist_idx").alias("known"),
         *[F.max(F.when(F.col("pos") == i, F.col("artist_idx"))).alias(f"s{i}")
@@ -133,5 +132,5 @@ def recommend_songs(vectors: DataFrame, centres: Sequence[tuple[int, Sequence[fl
     picked = vectors.select(*key, near["cluster_id"].cast("int").alias("cluster_id"))
     table = ranked_songs.where(F.col("order_by") == order).select(
         "cluster_id", "rank", "track_id", "distance")
-    return picked.join(broadcast_if_small(table), "cluster_id").select(
+    return picked.join(table, "cluster_id").select(
         *key, "rank", "track_id", "distance")

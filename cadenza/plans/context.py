@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from cadenza.operators import catalog, clustering, factorization, features, indexing
 from cadenza.operators import recommend
-from cadenza.operators.sizing import broadcast_if_small
 from cadenza.session import fresh_dir
 from cadenza.sources import lines
 from cadenza.sources.tables import read_table
@@ -168,7 +167,9 @@ class Stages:
     @cached_property
     def factors(self) -> tuple[DataFrame, DataFrame]:
         """Stand-in factor tables ``(user, artist)`` of every cluster."""
-        return factorization.standin_factors(self.user_clusters_idx, self.rated)
+        users, items = factorization.standin_factors(self.user_clusters_idx, self.rated)
+        return self.materialize("standin-user-factors", users), self.materialize(
+            "standin-item-factors", items)
 
     @cached_property
     def top_artists_idx(self) -> DataFrame:
@@ -183,13 +184,13 @@ class Stages:
     @cached_property
     def top_artists_named(self) -> DataFrame:
         return (self.top_artists_idx.join(self.user_index, "user_idx")
-                .join(broadcast_if_small(self.artist_index), "artist_idx")
+                .join(self.artist_index, "artist_idx")
                 .select("user_id", "rank", "artist", "score"))
 
     @cached_property
     def top_users_named(self) -> DataFrame:
         return (self.top_users_idx.join(self.user_index, "user_idx")
-                .join(broadcast_if_small(self.artist_index), "artist_idx")
+                .join(self.artist_index, "artist_idx")
                 .select("cluster_id", "artist", "rank", "user_id", "score"))
 
     @cached_property
