@@ -1,8 +1,8 @@
 """Ranking windows and fixed-slot feature vectors for listeners, songs and
 song requests.
 
-Word and artist ids are used as vector coordinates, as in the original
-design: distances then reflect id positions rather than taste.  Every
+Word and artist ids are used as vector coordinates: distances then reflect
+id positions rather than taste.  Every
 clustering operator accepts any ``features`` array, so better features can be
 swapped in.
 """

@@ -64,7 +64,6 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder on shared storage")
     path = tempfile.mkdtemp(prefix="cadenza-")
-    spark.conf.set("spark.checkpoint.dir", path)
     sc.setCheckpointDir(path)
     return path
 

@@ -67,3 +67,33 @@ def route_requests(parsed: DataFrame) -> DataFrame:
     return parsed.select(
         "*", kind.alias("kind"),
         F.when(kind.isNull(), F.lit("unknown_topic")).alias("reject_reason"))
+
+
+def read_kafka_requests(spark, bootstrap_servers: str, topics: list[str],
+                        starting_offsets: str = "latest"):
+    """The request topics of a Kafka cluster as a stream with the columns of
+    the request log: the record key is the user, the value the items, the
+    ``request_id`` header the client request id.  Needs the Kafka connector
+    on the classpath."""
+    raw = (spark.readStream.format("kafka")
+           .option("kafka.bootstrap.servers", bootstrap_servers)
+           .option("subscribe", ",".join(topics))
+           .option("startingOffsets", starting_offsets)
+           .option("includeHeaders", "true").load())
+    header = F.filter("headers", lambda h: h["key"] == "request_id")
+    return raw.select(
+        F.col("offset").alias("msg_offset"), "topic",
+        F.col("key").cast("string").alias("msg_key"),
+        F.col("value").cast("string").alias("msg_value"),
+        F.get(header, 0)["value"].cast("string").alias("request_id"),
+        F.col("timestamp").alias("sent_at"), F.col("timestamp").alias("logged_at"))
+
+
+def kafka_response_records(responses):
+    """Response rows as Kafka records: key = user, value = items, the
+    request id as a header; write them with ``format('kafka')``, which is
+    at-least-once."""
+    return responses.select(
+        "topic", F.col("msg_key").alias("key"), F.col("msg_value").alias("value"),
+        F.array(F.struct(F.lit("request_id").alias("key"),
+                         F.col("request_id").cast("binary").alias("value"))).alias("headers"))

@@ -13,8 +13,9 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores=8, shuffle_partitions=8, app_name="cadenza-tests")
-    session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="cadenza-test-"))
-    session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+    if not session.conf.get("spark.checkpoint.dir", None) and \
+            not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cadenza-test-"))
     yield session
     session.stop()
 

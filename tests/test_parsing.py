@@ -1,4 +1,4 @@
-"""Raw line parsers: the original test lines plus the odd cases."""
+"""Raw line parsers: well-formed lines plus the odd cases."""
 
 from pyspark.sql import functions as F
 
