@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Separator between list items in serving documents and request messages.
@@ -11,16 +11,33 @@ SEP = "<SEP>"
 SONGINFO = "<SONGINFO>"
 
 
-def split_fields(col: Column, delimiter_regex: str) -> Column:
-    """Split ``col`` on a regular expression and drop trailing empty fields.
+def kept_field_count(fields: Column) -> Column:
+    """Number of fields left once trailing empty fields are dropped."""
+    def step(acc, x):
+        trailing = acc["trailing"] & (x == "")
+        return F.struct((acc["n"] + F.when(trailing, 1).otherwise(0)).alias("n"),
+                        trailing.alias("trailing"))
+    start = F.struct(F.lit(0).alias("n"), F.lit(True).alias("trailing"))
+    return F.size(fields) - F.aggregate(F.reverse(fields), start, step)["n"]
+
+
+def with_fields(df: DataFrame, col: str, delimiter_regex: str, name: str = "f") -> DataFrame:
+    """Add ``name``: ``col`` split on a regular expression, without its
+    trailing empty fields; an empty string gives an empty array.
 
-    Trailing empty fields come from trailing delimiters, so stripping those
-    first and splitting with no limit gives exactly the kept fields.  An empty
-    (or all-delimiter) string yields an empty array.
+    The split runs once per row in its own projection; the trim is array
+    arithmetic on its result.
     """
-    stripped = F.regexp_replace(col, f"(?:{delimiter_regex})+$", "")
-    return F.when(stripped == "", F.array().cast("array<string>")).otherwise(
-        F.split(stripped, delimiter_regex, -1))
+    split = df.select("*", F.split(F.col(col), delimiter_regex, -1).alias(name))
+    f = F.col(name)
+    return split.select(*[c for c in split.columns if c != name],
+                        F.slice(f, 1, kept_field_count(f)).alias(name))
+
+
+def split_fields(col: Column, delimiter_regex: str) -> Column:
+    """Expression form of ``with_fields`` for small inputs."""
+    f = F.split(col, delimiter_regex, -1)
+    return F.slice(f, 1, kept_field_count(f))
 
 
 def is_int32(col: Column) -> Column:

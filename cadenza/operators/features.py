@@ -122,12 +122,12 @@ def user_lyric_words(plays: DataFrame, songs: DataFrame, kept: DataFrame) -> Dat
     """Every play joined to every kept lyric word of every track of its song.
 
     This fans out by design (plays x words per track); vectors are built by
-    ``user_lyric_vectors_from_plays`` without materialising it.
+    ``user_lyric_vectors_from_plays`` without materialising it.  Songs meet
+    their words first (catalog-sized), so the plays shuffle only once.
     """
-    return (plays.join(songs.select("song_id", "track_id"), "song_id")
-            .join(kept, "track_id")
-            .select("user_id", "song_id", "track_id", "play_count", "word_id",
-                    "word_class", "word_count"))
+    song_words = songs.select("song_id", "track_id").join(kept, "track_id")
+    return plays.join(song_words, "song_id").select(
+        "user_id", "song_id", "track_id", "play_count", "word_id", "word_class", "word_count")
 
 
 def _rank_by_count(partition: list[str]) -> Column:
@@ -159,25 +159,29 @@ def user_lyric_vectors_from_plays(plays: DataFrame, songs: DataFrame, kept: Data
     (the order key is the same), so lyrics are cut to k rows per track and
     class before the join.  The result is exactly the same.
     """
+    return user_lyric_vectors(user_lyric_words(plays, songs, top_rows_per_track(kept, k)), k)
+
+
+def top_rows_per_track(kept: DataFrame, k: int) -> DataFrame:
+    """A track's k highest-count rows per class (ties by word id): the only
+    rows of the track that can reach any pooled top k with the same order."""
     w = Window.partitionBy("track_id", "word_class").orderBy(
         F.desc("word_count"), F.asc("word_id"))
-    cut = kept.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")
-    return user_lyric_vectors(user_lyric_words(plays, songs, cut), k)
+    return kept.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")
 
 
 def session_lyric_vectors(requests: DataFrame, kept: DataFrame, key: list[str],
-                          k: int = 2) -> tuple[DataFrame, DataFrame]:
+                          k: int = 2, precut: bool = False) -> tuple[DataFrame, DataFrame]:
     """Six word ids per request, pooled over its distinct tracks.
 
     ``requests`` has the ``key`` columns and ``items`` (track ids).  Rows are
     pooled without summing counts and ranked per class by count, word id and
     track id; missing slots are 0.  Requests with no pooled row are returned
     as rejects with reason ``no_lyrics``.  Lyrics are cut to k rows per track
-    and class before the join, which is exact for the same reason as above.
+    and class before the join, which is exact for the same reason as above;
+    ``precut`` says ``kept`` already is (a table served to many batches).
     """
-    w = Window.partitionBy("track_id", "word_class").orderBy(
-        F.desc("word_count"), F.asc("word_id"))
-    cut = kept.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")
+    cut = kept if precut else top_rows_per_track(kept, k)
     tracks = requests.select(*key, F.explode(F.array_distinct("items")).alias("track_id"))
     pooled = tracks.join(cut, "track_id")
     ranked = pooled.withColumn("rank", _rank_by_count(key + ["word_class"])).where(

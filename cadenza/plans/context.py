@@ -211,6 +211,11 @@ class Stages:
     def kept(self) -> DataFrame:
         return self.materialize("kept_words", features.filter_word_classes(self.tagged))
 
+    @cached_property
+    def kept_top2(self) -> DataFrame:
+        """Each track's top two kept rows per class, for pooling requests."""
+        return self.materialize("kept-top2", features.top_rows_per_track(self.kept, 2))
+
     @cached_property
     def top_words(self) -> DataFrame:
         return features.top_words_per_track(self.kept, 2)

@@ -185,7 +185,7 @@ def serving_model(s: Stages, tables: dict[str, DataFrame]) -> ServingModel:
         top_artists=s.materialize("fitted-top-artists-named", named),
         expansions=expansions, artist_index=artist_index,
         user_centres=clustering.centres_from_frame(tables["artist_centroids"]),
-        kept_words=s.kept,
+        kept_words=s.kept_top2,
         song_centres=clustering.centres_from_frame(tables["song_centroids"]),
         ranked_songs=ranked)
 

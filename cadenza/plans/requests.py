@@ -84,8 +84,8 @@ def recommend_similar_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _session_vectors(s: Stages):
     return features.session_lyric_vectors(
-        s.requests_of("songs").select("msg_offset", "user_id", "items"), s.kept,
-        ["msg_offset"])
+        s.requests_of("songs").select("msg_offset", "user_id", "items"), s.kept_top2,
+        ["msg_offset"], precut=True)
 
 
 def session_lyric_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,14 +23,6 @@ def _type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def _elements(body: Column) -> tuple[Column, Column, Column]:
-    v = F.try_parse_json(body)
-    t = _type(v)
-    is_array = t.startswith("ARRAY")
-    is_object = t.startswith("OBJECT")
-    elements = (F.when(is_array, F.try_variant_get(v, "$", "array<variant>"))
-                .when(is_object, F.array(v)))
-    return elements, is_array, is_object
 
 
 def _check(kind: Column, is_array: Column):
@@ -65,13 +57,27 @@ def _check(kind: Column, is_array: Column):
 def judge_payloads(payloads: DataFrame) -> DataFrame:
     """Per payload: ``shape_ok`` (an object or an array), ``checks`` (one
     struct per element) and ``valid`` (every element passes)."""
-    elements, is_array, is_object = _elements(F.col("body"))
-    checks = F.transform(elements, _check(F.col("kind"), is_array))
-    return payloads.select(
-        "payload_id", "kind", "received_at", "body",
-        (F.coalesce(is_array, F.lit(False)) | F.coalesce(is_object, F.lit(False))).alias("shape_ok"),
-        checks.alias("checks")).withColumn(
-        "valid", F.col("shape_ok") & F.forall("checks", lambda c: c["ok"]))
+    # Each step is its own projection, so the body is parsed once per row.
+    parsed = payloads.select("payload_id", "kind", "received_at", "body",
+                             F.try_parse_json("body").alias("_v"))
+    typed = parsed.select("*", _type(F.col("_v")).alias("_t"))
+    shaped = typed.select(
+        "*", F.coalesce(F.col("_t").startswith("ARRAY"), F.lit(False)).alias("_is_array"),
+        F.coalesce(F.col("_t").startswith("OBJECT"), F.lit(False)).alias("_is_object"))
+    elements = shaped.select(
+        "payload_id", "kind", "received_at", "body", "_is_array",
+        (F.col("_is_array") | F.col("_is_object")).alias("shape_ok"),
+        F.when(F.col("_is_array"), F.try_variant_get(F.col("_v"), "$", "array<variant>"))
+         .when(F.col("_is_object"), F.array(F.col("_v"))).alias("_elements"))
+    checked = elements.select(
+        "payload_id", "kind", "received_at", "body", "shape_ok",
+        F.transform("_elements", _check(F.col("kind"), F.col("_is_array"))).alias("checks"))
+    # A one-row generator keeps later filters on ``valid`` from being pushed
+    # below it and re-running the checks.
+    return checked.select(F.inline(F.array(F.struct(
+        "payload_id", "kind", "received_at", "body", "shape_ok", "checks",
+        (F.col("shape_ok") & F.coalesce(F.forall("checks", lambda c: c["ok"]), F.lit(True)))
+        .alias("valid")))))
 
 
 def validate_json_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadenza.functions.text import SEP, is_int32, split_fields
+from cadenza.functions.text import SEP, is_int32, with_fields
 from cadenza.operators.sizing import broadcast_if_small
 
 #: Delimiter of taste-profile lines: any single character that is not an
@@ -22,12 +22,23 @@ PLAY_DELIMITER = r"[^A-Za-z0-9_]"
 def parse_song_catalog(lines: DataFrame) -> DataFrame:
     """Catalog lines ``track<SEP>song<SEP>artist<SEP>title`` with a reason
     column that is null for valid lines.  Fields are kept byte for byte."""
-    f = split_fields(F.col("line"), SEP)
-    return lines.select(
-        F.col("line").alias("raw"),
+    split = with_fields(lines.select(F.col("line").alias("raw")), "raw", SEP)
+    f = F.col("f")
+    return _one_pass(split, [
+        F.col("raw"),
         F.get(f, 0).alias("track_id"), F.get(f, 1).alias("song_id"),
         F.get(f, 2).alias("artist"), F.get(f, 3).alias("title"),
-        F.when(F.size(f) < 4, F.lit("too_few_fields")).alias("reason"))
+        F.when(F.size(f) < 4, F.lit("too_few_fields")).alias("reason")])
+
+
+def _one_pass(df: DataFrame, columns) -> DataFrame:
+    """Project ``columns`` through a one-row generator.
+
+    Valid rows and rejects are both filters on ``reason``; a filter is never
+    pushed below a generator, so the parsing expressions are evaluated once
+    per line instead of once per filter that references them.
+    """
+    return df.select(F.inline(F.array(F.struct(*columns))))
 
 
 def ingest_song_catalog(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -44,14 +55,16 @@ def ingest_song_catalog(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def parse_play_counts(lines: DataFrame, delimiter: str = PLAY_DELIMITER) -> DataFrame:
-    f = split_fields(F.col("line"), delimiter)
-    count = F.get(f, 2)
-    return lines.select(
-        F.col("line").alias("raw"),
-        F.get(f, 0).alias("user_id"), F.get(f, 1).alias("song_id"),
-        F.when(is_int32(count), count.cast("int")).alias("play_count"),
-        F.when(F.size(f) < 3, F.lit("too_few_fields"))
-         .when(~is_int32(count), F.lit("bad_count")).alias("reason"))
+    split = with_fields(lines.select(F.col("line").alias("raw")), "raw", delimiter)
+    f = F.col("f")
+    fields = split.select("raw", F.get(f, 0).alias("user_id"), F.get(f, 1).alias("song_id"),
+                          F.get(f, 2).alias("count"), F.size(f).alias("n"))
+    count = F.col("count")
+    as_int = F.when(count.rlike(r"^[+-]?[0-9]+$"), count.try_cast("int"))
+    return _one_pass(fields, [
+        F.col("raw"), F.col("user_id"), F.col("song_id"), as_int.alias("play_count"),
+        F.when(F.col("n") < 3, F.lit("too_few_fields"))
+         .when(as_int.isNull(), F.lit("bad_count")).alias("reason")])
 
 
 def ingest_play_counts(lines: DataFrame, delimiter: str = PLAY_DELIMITER
@@ -103,18 +116,20 @@ def ingest_lyrics(lines: DataFrame, vocabulary: DataFrame
     fixed, size-checked table joined by broadcast, and one window per line
     decides the line's fate, so repeated lines stay separate.
     """
-    f = split_fields(F.col("line"), ",")
-    numbered = lines.select(F.monotonically_increasing_id().alias("line_id"), "line")
+    numbered = with_fields(
+        lines.select(F.monotonically_increasing_id().alias("line_id"), "line"), "line", ",")
+    f = F.col("f")
     exploded = numbered.select(
         "line_id", F.col("line").alias("raw"), F.get(f, 0).alias("track_id"),
         F.explode(F.slice(f, 3, F.greatest(F.size(f) - 2, F.lit(0)))).alias("pair"))
-    kv = F.split(F.col("pair"), ":")
-    exploded = exploded.select(
+    kv = exploded.select("*", F.split(F.col("pair"), ":").alias("kv"))
+    kv = kv.select("*", F.get(F.col("kv"), 0).alias("_w"), F.get(F.col("kv"), 1).alias("_c"))
+    exploded = kv.select(
         "line_id", "raw", "track_id", "pair",
-        F.when(F.col("pair").rlike(_PAIR) & is_int32(F.get(kv, 0)) & is_int32(F.get(kv, 1)),
-               F.lit(True)).otherwise(F.lit(False)).alias("parsed"),
-        F.get(kv, 0).try_cast("int").alias("word_id"),
-        F.get(kv, 1).try_cast("int").alias("word_count"))
+        F.coalesce(F.col("pair").rlike(_PAIR) & is_int32(F.col("_w")) & is_int32(F.col("_c")),
+                   F.lit(False)).alias("parsed"),
+        F.col("_w").try_cast("int").alias("word_id"),
+        F.col("_c").try_cast("int").alias("word_count"))
     known_ids = broadcast_if_small(
         vocabulary.select("word_id").distinct().withColumn("known", F.lit(True)))
     joined = exploded.join(known_ids, "word_id", "left")

@@ -30,7 +30,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     client message starts its value with the user.  Existing-user requests
     carry no items.  Order, repeats and spelling are kept.
     """
-    fields = F.split(F.col("msg_value"), SEP, -1)
+    messages = messages.select("*", F.split(F.col("msg_value"), SEP, -1).alias("_fields"))
+    fields = F.col("_fields")
     keyed = F.col("msg_key").isNotNull()
     user = F.when(keyed, F.col("msg_key")).otherwise(F.get(fields, 0))
     items = F.when(keyed, fields).otherwise(F.slice(fields, 2, F.greatest(F.size(fields) - 1, F.lit(0))))
