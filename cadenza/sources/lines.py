@@ -112,38 +112,43 @@ def ingest_lyrics(lines: DataFrame, vocabulary: DataFrame
     ``unknown_word`` when a word id is not in the vocabulary.  A line without
     pairs yields nothing.
 
-    Pairs are exploded with an id of their source line; the vocabulary is a
-    fixed, size-checked table joined by broadcast, and one window per line
-    decides the line's fate, so repeated lines stay separate.
+    Pairs are exploded with an id of their source line and checked against
+    the vocabulary (a fixed, size-checked table joined by broadcast).  All
+    pairs of a line come from one task, so the per-line aggregation that
+    decides the line's fate is complete map-side and ships one compact row
+    per line; the raw text is never copied onto pairs.  Repeated lines stay
+    separate because each input row has its own id.
     """
     numbered = with_fields(
         lines.select(F.monotonically_increasing_id().alias("line_id"), "line"), "line", ",")
     f = F.col("f")
     exploded = numbered.select(
-        "line_id", F.col("line").alias("raw"), F.get(f, 0).alias("track_id"),
+        "line_id", F.get(f, 0).alias("track_id"),
         F.explode(F.slice(f, 3, F.greatest(F.size(f) - 2, F.lit(0)))).alias("pair"))
     kv = exploded.select("*", F.split(F.col("pair"), ":").alias("kv"))
-    kv = kv.select("*", F.get(F.col("kv"), 0).alias("_w"), F.get(F.col("kv"), 1).alias("_c"))
-    exploded = kv.select(
-        "line_id", "raw", "track_id", "pair",
+    kv = kv.select("line_id", "track_id", "pair",
+                   F.get(F.col("kv"), 0).alias("_w"), F.get(F.col("kv"), 1).alias("_c"))
+    parsed = kv.select(
+        "line_id", "track_id",
         F.coalesce(F.col("pair").rlike(_PAIR) & is_int32(F.col("_w")) & is_int32(F.col("_c")),
                    F.lit(False)).alias("parsed"),
         F.col("_w").try_cast("int").alias("word_id"),
         F.col("_c").try_cast("int").alias("word_count"))
     known_ids = broadcast_if_small(
         vocabulary.select("word_id").distinct().withColumn("known", F.lit(True)))
-    joined = exploded.join(known_ids, "word_id", "left")
-    line = Window.partitionBy("line_id")
-    bad = F.max(F.when(~F.col("parsed"), 2)
-                .when(F.col("known").isNull(), 1).otherwise(0)).over(line)
-    judged = joined.withColumn("bad", bad)
-    rows = judged.where(F.col("bad") == 0).select(
+    judged = parsed.join(known_ids, "word_id", "left").select(
+        "line_id", "track_id", "word_id", "word_count",
+        F.when(~F.col("parsed"), 2).when(F.col("known").isNull(), 1).otherwise(0).alias("bad"))
+    per_line = judged.groupBy("line_id").agg(
+        F.max("bad").alias("bad"), F.first("track_id").alias("track_id"),
+        F.collect_list(F.struct("word_id", "word_count")).alias("pairs"))
+    rows = per_line.where(F.col("bad") == 0).select(
+        "track_id", F.inline("pairs")).select(
         "track_id", F.col("word_id").cast("int"), F.col("word_count").cast("int"))
-    rejects = (judged.where(F.col("bad") > 0)
-               .withColumn("first", F.row_number().over(line.orderBy("pair")))
-               .where(F.col("first") == 1)
-               .select("raw", F.when(F.col("bad") == 2, "bad_pair")
-                       .otherwise("unknown_word").alias("reason")))
+    rejected = per_line.where(F.col("bad") > 0).select("line_id", "bad")
+    rejects = numbered.join(rejected, "line_id").select(
+        F.col("line").alias("raw"),
+        F.when(F.col("bad") == 2, "bad_pair").otherwise("unknown_word").alias("reason"))
     return rows, rejects
 
 
