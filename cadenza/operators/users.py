@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -13,9 +13,12 @@ def register_new_users(signups: DataFrame, existing_ids: DataFrame
     exactly.  ``existing_ids`` is a one-column table of taken names."""
     taken = existing_ids.select(F.col(existing_ids.columns[0]).alias("user_name")).distinct()
     free = signups.join(taken, "user_name", "left_anti")
-    w = Window.partitionBy("user_name").orderBy("signed_up_at", "signup_id")
-    accepted = (free.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
-                .select("user_name", "signup_id", "signed_up_at", "source"))
+    # min_by aggregates partially, so a name signed up many times ships one
+    # row per task before the shuffle.
+    first = F.min_by(F.struct("signup_id", "signed_up_at", "source"),
+                     F.struct("signed_up_at", "signup_id"))
+    accepted = free.groupBy("user_name").agg(first.alias("s")).select(
+        "user_name", "s.signup_id", "s.signed_up_at", "s.source")
     rejected = signups.join(accepted.select("signup_id"), "signup_id", "left_anti").select(
         "signup_id", "user_name", "signed_up_at", "source",
         F.lit("name_taken").alias("reason"))

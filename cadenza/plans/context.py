@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,10 +54,17 @@ class Stages:
 
     def materialize(self, name: str, df: DataFrame,
                     partition_by: list[str] | None = None) -> DataFrame:
-        """Write a stage that later stages read more than once, so it is
-        computed once; the written table also cuts the lineage."""
+        """Write a table that must keep its values for as long as it is read
+        (model tables served to a stream); the written table also cuts the
+        lineage."""
         return write_table(df, self.scratch(name), partition_by=partition_by)
 
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Keep a stage that later stages read more than once, so it is
+        computed once per job.  Blocks spill to disk under memory pressure,
+        and a block lost with its executor is recomputed from its lineage."""
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+
     def scratch(self, purpose: str) -> str:
         return fresh_dir(self.spark, purpose)
 
@@ -64,7 +72,7 @@ class Stages:
     @cached_property
     def _catalog(self):
         songs, rejects = lines.ingest_song_catalog(self.table("catalog_lines"))
-        return self.materialize("songs", songs), rejects
+        return self.keep(songs), rejects
 
     @property
     def songs(self) -> DataFrame:
@@ -77,7 +85,7 @@ class Stages:
     @cached_property
     def _plays(self):
         plays, rejects = lines.ingest_play_counts(self.table("play_lines"))
-        return self.materialize("plays", plays), rejects
+        return self.keep(plays), rejects
 
     @property
     def plays(self) -> DataFrame:
@@ -89,13 +97,12 @@ class Stages:
 
     @cached_property
     def vocabulary(self) -> DataFrame:
-        return self.materialize("vocabulary",
-                                lines.ingest_vocabulary(self.table("vocabulary_lines")))
+        return self.keep(lines.ingest_vocabulary(self.table("vocabulary_lines")))
 
     @cached_property
     def _lyrics(self):
         rows, rejects = lines.ingest_lyrics(self.table("lyrics_lines"), self.vocabulary)
-        return self.materialize("lyrics", rows), rejects
+        return self.keep(rows), rejects
 
     @property
     def lyrics(self) -> DataFrame:
@@ -112,8 +119,7 @@ class Stages:
 
     @cached_property
     def user_artist(self) -> DataFrame:
-        return self.materialize("user_artist",
-                                catalog.user_artist_plays(self.plays, self.songs))
+        return self.keep(catalog.user_artist_plays(self.plays, self.songs))
 
     @cached_property
     def eligible(self) -> DataFrame:
@@ -142,7 +148,7 @@ class Stages:
 
     @cached_property
     def user_vectors(self) -> DataFrame:
-        return self.materialize("user_vectors", features.user_artist_vectors(
+        return self.keep(features.user_artist_vectors(
             self.top_artists, self.artist_index, 3))
 
     @cached_property
@@ -152,12 +158,12 @@ class Stages:
 
     @cached_property
     def user_clusters(self) -> DataFrame:
-        return self.materialize("user_clusters", clustering.assign_clusters(
+        return self.keep(clustering.assign_clusters(
             self.user_vectors, self.user_centres, ["user_id"]))
 
     @cached_property
     def user_clusters_idx(self) -> DataFrame:
-        return self.materialize("user_clusters_idx", self.user_clusters.select(
+        return self.keep(self.user_clusters.select(
             "user_id", "cluster_id").join(self.user_index, "user_id"))
 
     @cached_property
@@ -168,17 +174,16 @@ class Stages:
     def factors(self) -> tuple[DataFrame, DataFrame]:
         """Stand-in factor tables ``(user, artist)`` of every cluster."""
         users, items = factorization.standin_factors(self.user_clusters_idx, self.rated)
-        return self.materialize("standin-user-factors", users), self.materialize(
-            "standin-item-factors", items)
+        return self.keep(users), self.keep(items)
 
     @cached_property
     def top_artists_idx(self) -> DataFrame:
-        return self.materialize("top_artists_idx", factorization.top_artists_for_users(
+        return self.keep(factorization.top_artists_for_users(
             *self.factors, k=TOP_ARTISTS))
 
     @cached_property
     def top_users_idx(self) -> DataFrame:
-        return self.materialize("top_users_idx", factorization.top_users_for_artists(
+        return self.keep(factorization.top_users_for_artists(
             *self.factors, k=TOP_USERS))
 
     @cached_property
@@ -209,12 +214,12 @@ class Stages:
 
     @cached_property
     def kept(self) -> DataFrame:
-        return self.materialize("kept_words", features.filter_word_classes(self.tagged))
+        return self.keep(features.filter_word_classes(self.tagged))
 
     @cached_property
     def kept_top2(self) -> DataFrame:
         """Each track's top two kept rows per class, for pooling requests."""
-        return self.materialize("kept-top2", features.top_rows_per_track(self.kept, 2))
+        return self.keep(features.top_rows_per_track(self.kept, 2))
 
     @cached_property
     def top_words(self) -> DataFrame:
@@ -222,7 +227,7 @@ class Stages:
 
     @cached_property
     def song_vectors(self) -> DataFrame:
-        return self.materialize("song_vectors", features.song_lyric_vectors(self.top_words, 2))
+        return self.keep(features.song_lyric_vectors(self.top_words, 2))
 
     @cached_property
     def song_centres(self):
@@ -230,7 +235,7 @@ class Stages:
 
     @cached_property
     def song_clusters(self) -> DataFrame:
-        return self.materialize("song_clusters", clustering.assign_clusters(
+        return self.keep(clustering.assign_clusters(
             self.song_vectors, self.song_centres, ["track_id"]))
 
     @cached_property
@@ -239,7 +244,7 @@ class Stages:
 
     @cached_property
     def user_lyric_vectors(self) -> DataFrame:
-        return self.materialize("user_lyric_vectors", features.user_lyric_vectors_from_plays(
+        return self.keep(features.user_lyric_vectors_from_plays(
             self.plays, self.songs, self.kept, 3))
 
     @cached_property

@@ -26,12 +26,18 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one input table as a file stream with its explicit schema.
 
-    A file stream watches a folder, so the table's file is selected with a
-    glob filter; new files of the same name pattern are picked up as they
-    land.
+    A file stream watches a folder, so the table's files are selected with a
+    glob filter: ``<name>.parquet`` and any later ``<name>-<part>.parquet``
+    file is picked up as it lands.
     """
     reader = (spark.readStream.schema(TABLE_SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
+              .option("pathGlobFilter", f"{name}*.parquet"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(data_dir)
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Raw text files as one ``line`` row per line of text, the input shape
+    of the line parsers; a folder or glob reads many files in parallel."""
+    return spark.read.text(path).withColumnRenamed("value", "line")
