@@ -6,16 +6,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadenza.operators.sizing import skew_aware_join
+
 
 def plays_with_songs(plays: DataFrame, songs: DataFrame) -> DataFrame:
     """Each play with the track, artist and title of every catalog row of its
     song id.  Plays of unknown songs are dropped; a song id listed twice in
     the catalog yields two rows, so its plays count twice.
 
-    Both sides grow with the data, so this is a shuffle join on ``song_id``;
-    adaptive execution splits the partitions of hit songs.
+    Both sides grow with the data, so this is a shuffle join on ``song_id``,
+    except for hit songs: their plays meet their few catalog rows by
+    broadcast, so one song holding a third of all plays does not become one
+    task.
     """
-    return plays.join(songs, "song_id", "inner").select(
+    return skew_aware_join(plays, songs, "song_id").select(
         "user_id", "song_id", "play_count", "track_id", "artist", "title")
 
 
@@ -25,7 +29,7 @@ def user_artist_plays(plays: DataFrame, songs: DataFrame) -> DataFrame:
     The aggregate is partial: each task sums its own rows before the shuffle,
     so a house account with a tenth of all plays ships one row per artist.
     """
-    joined = plays.join(songs.select("song_id", "artist"), "song_id", "inner")
+    joined = skew_aware_join(plays, songs.select("song_id", "artist"), "song_id")
     return joined.groupBy("user_id", "artist").agg(
         F.sum(F.col("play_count").cast("long")).alias("play_count"))
 

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadenza.operators.sizing import skew_aware_join
+
 
 #: Penn Treebank tags kept for lyric features and the word class each names.
 WORD_CLASSES = {
@@ -126,7 +128,7 @@ def user_lyric_words(plays: DataFrame, songs: DataFrame, kept: DataFrame) -> Dat
     their words first (catalog-sized), so the plays shuffle only once.
     """
     song_words = songs.select("song_id", "track_id").join(kept, "track_id")
-    return plays.join(song_words, "song_id").select(
+    return skew_aware_join(plays, song_words, "song_id").select(
         "user_id", "song_id", "track_id", "play_count", "word_id", "word_class", "word_count")
 
 

@@ -46,3 +46,52 @@ def salted_join(big: DataFrame, small: DataFrame, on: list[str],
 
 def first_k(col: Column, k: int) -> Column:
     return F.slice(col, 1, k)
+
+
+#: A join key holding at least this share of the big side's rows is hot.
+HOT_KEY_SHARE = 0.01
+#: Fraction of the big side sampled to find hot keys.
+HOT_KEY_SAMPLE = 0.01
+#: At most this many hot keys are split off (1 / HOT_KEY_SHARE bounds it).
+MAX_HOT_KEYS = 1000
+#: Fewest sampled rows a key needs to count as hot.
+MIN_HOT_SAMPLE = 20
+
+
+def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE,
+             fraction: float = HOT_KEY_SAMPLE, seed: int = 42) -> list:
+    """Keys holding at least ``share`` of the rows, estimated from a seeded
+    sample of the key column.  At most ``1 / share`` keys can qualify, so the
+    list reaching the driver is bounded."""
+    sample = df.select(key).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=seed)
+    n = sample.count()
+    if n == 0:
+        return []
+    counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    # A floor on sampled rows keeps sampling noise on small inputs from
+    # marking ordinary keys hot.
+    rows = counts.where(F.col("_n") >= max(MIN_HOT_SAMPLE, share * n)).limit(
+        MAX_HOT_KEYS).collect()
+    return [r[key] for r in rows]
+
+
+def skew_aware_join(big: DataFrame, small: DataFrame, key: str) -> DataFrame:
+    """Inner equi-join of a big side with skewed keys to a smaller side.
+
+    Rows of hot keys (found by ``hot_keys``) join the few matching rows of
+    the small side by broadcast, when a count proves them small, so a key
+    holding a third of the big side is spread over all tasks that read it
+    instead of landing in one shuffle partition; all other rows take a
+    normal shuffle join.
+    """
+    hot = hot_keys(big, key)
+    if not hot:
+        return big.join(small, key)
+    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    hot_small = small.where(is_hot)
+    n = hot_small.limit(BROADCAST_MAX_ROWS + 1).count()
+    if n > BROADCAST_MAX_ROWS:
+        return big.join(small, key)
+    hot_part = big.where(is_hot).join(F.broadcast(hot_small), key)
+    cold_part = big.where(~is_hot).join(small.where(~is_hot), key)
+    return hot_part.unionByName(cold_part)

@@ -89,3 +89,20 @@ def test_library_and_catalog_lists(spark):
                                   "track_id string, song_id string, artist string, title string")
     cat = catalog.artist_song_catalog(songs).first()
     assert [tuple(s) for s in cat.songs] == [("T1", "S1", "y"), ("T1", "S1", "y"), ("T2", "S2", "x")]
+
+
+def test_skew_aware_join_equals_plain_join(spark):
+    from cadenza.operators.sizing import hot_keys, skew_aware_join
+    # One song holds half of the plays; the join must not change a row.
+    plays = spark.range(0, 20000).select(
+        F.when(F.col("id") % 2 == 0, F.lit("HOT")).otherwise(
+            F.format_string("S%d", F.col("id") % 97)).alias("song_id"),
+        (F.col("id") % 5).cast("int").alias("play_count"))
+    songs = spark.createDataFrame(
+        [("HOT", "T1"), ("HOT", "T2")] + [(f"S{i}", f"T{i}") for i in range(0, 97, 2)],
+        "song_id string, track_id string")
+    assert hot_keys(plays, "song_id") == ["HOT"]
+    a = sorted(tuple(r) for r in skew_aware_join(plays, songs, "song_id").collect())
+    b = sorted(tuple(r) for r in plays.join(songs, "song_id").collect())
+    assert a == b
+    assert sum(1 for r in a if r[0] == "HOT") == 2 * 10000
