@@ -34,12 +34,6 @@ def with_fields(df: DataFrame, col: str, delimiter_regex: str, name: str = "f")
                         F.slice(f, 1, kept_field_count(f)).alias(name))
 
 
-def split_fields(col: Column, delimiter_regex: str) -> Column:
-    """Expression form of ``with_fields`` for small inputs."""
-    f = F.split(col, delimiter_regex, -1)
-    return F.slice(f, 1, kept_field_count(f))
-
-
 def is_int32(col: Column) -> Column:
     """True when a string is a decimal integer that fits in 32 bits."""
     return col.rlike(r"^[+-]?[0-9]+$") & col.try_cast("int").isNotNull()

@@ -7,7 +7,6 @@ collected except model-sized values (centres, partition offsets).
 
 from __future__ import annotations
 
-import os
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -259,6 +258,3 @@ class Stages:
 
     def requests_of(self, kind: str) -> DataFrame:
         return self.routed.where(F.col("kind") == kind)
-
-    def scratch_path(self, *parts: str) -> str:
-        return os.path.join(self.scratch(parts[0]), *parts[1:])

@@ -3,7 +3,6 @@ recommendation answers, the cluster store and the rejects report."""
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

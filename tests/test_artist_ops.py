@@ -106,3 +106,12 @@ def test_skew_aware_join_equals_plain_join(spark):
     b = sorted(tuple(r) for r in plays.join(songs, "song_id").collect())
     assert a == b
     assert sum(1 for r in a if r[0] == "HOT") == 2 * 10000
+
+
+def test_decode_ids_inverts_the_index(spark, tmp_path):
+    ua = spark.createDataFrame([("U1", "apple", 1), ("U2", "pear", 2)],
+                               "user_id string, artist string, play_count long")
+    idx = indexing.dense_indexes(spark, ua, str(tmp_path / "idx"))
+    rows = spark.createDataFrame([(1,), (0,)], "artist_idx int")
+    out = indexing.decode_ids(rows, idx, "artist", "artist_idx", "artist").collect()
+    assert sorted((r.artist_idx, r.artist) for r in out) == [(0, "apple"), (1, "pear")]

@@ -80,3 +80,15 @@ def test_xml_codec_round_trip(spark):
     assert [r.s for r in back] == names
     refs = spark.createDataFrame([("&#233;&#x3042;&lt;&amp;lt;",)], "s string")
     assert refs.select(xml_unescape(F.col("s"))).first()[0] == "éあ<&lt;"
+
+
+def test_text_files_round_trip_through_the_catalog_parser(spark, tmp_path):
+    from cadenza.sources.tables import read_text_lines
+    # Invented catalog lines, written as a plain text file.
+    raw = ["T1<SEP>S1<SEP>A & B<SEP>Zoë", "T2<SEP>S2<SEP>C", "T3<SEP>S3<SEP>D<SEP>x<SEP>y"]
+    path = tmp_path / "catalog.txt"
+    path.write_text("\n".join(raw) + "\n", encoding="utf-8")
+    songs, rejects = lines.ingest_song_catalog(read_text_lines(spark, str(path)))
+    assert sorted(tuple(r) for r in songs.collect()) == [
+        ("T1", "S1", "A & B", "Zoë"), ("T3", "S3", "D", "x")]
+    assert [r.raw for r in rejects.collect()] == ["T2<SEP>S2<SEP>C"]

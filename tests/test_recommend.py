@@ -1,6 +1,5 @@
 """Scoring, seed expansion and answers on hand-built factor tables."""
 
-from pyspark.sql import functions as F
 
 from cadenza.operators import factorization, recommend, store
 
@@ -83,3 +82,12 @@ def test_store_keeps_trained_and_newest_and_is_idempotent(spark, tmp_path):
     assert stored.count() == 6
     cur = sorted(tuple(r) for r in store.current_user_clusters(stored).collect())
     assert cur == [("U1", 3, True, 0), ("U10", 2, False, 20), ("U2", 6, False, 7)]
+
+
+def test_kafka_response_records_shape(spark):
+    from cadenza.streaming.requests import kafka_response_records
+    resp = spark.createDataFrame([("SongRecoResponse", "u1", "T1<SEP>T2", "rq-1")],
+                                 "topic string, msg_key string, msg_value string, request_id string")
+    rec = kafka_response_records(resp).first()
+    assert (rec.topic, rec.key, rec.value) == ("SongRecoResponse", "u1", "T1<SEP>T2")
+    assert [(h.key, bytes(h.value)) for h in rec.headers] == [("request_id", b"rq-1")]
