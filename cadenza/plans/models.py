@@ -4,7 +4,8 @@ bootstrap job that goes from raw files to a serving stream.
 
 A bundle is a folder of Parquet tables (indexes, centres, assignments,
 factors) plus a manifest written last; a bundle without a manifest is
-incomplete and is refitted.
+incomplete and is ignored.  Every fit writes a new bundle folder under the
+bundle root, so nothing written before is ever deleted or overwritten.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,54 +83,55 @@ def _fit_lyrics_side(s: Stages, path: str) -> dict[str, DataFrame]:
     return {"song_centroids": song_c, "song_clusters": songs, "lyric_user_centroids": lyric_c}
 
 
-def _write_manifest(spark: SparkSession, path: str, tables: dict[str, DataFrame]) -> None:
-    manifest = {"params": json.dumps(BUNDLE_PARAMS, sort_keys=True),
-                "components": sorted(tables)}
-    spark.createDataFrame([(manifest["params"], manifest["components"])],
-                          "params string, components array<string>").coalesce(1).write.mode(
-        "overwrite").json(os.path.join(path, "manifest"))
+MANIFEST_SCHEMA = "params string, components array<string>, created long, path string"
 
 
-def read_manifest(spark: SparkSession, path: str) -> dict | None:
-    try:
-        rows = spark.read.schema("params string, components array<string>").json(
-            os.path.join(path, "manifest")).collect()
-    except AnalysisException:
-        return None
-    if not rows:
-        return None
-    return {"params": rows[0]["params"], "components": list(rows[0]["components"])}
+def _write_manifest(spark: SparkSession, path: str, tables: dict[str, DataFrame]) -> None:
+    row = (json.dumps(BUNDLE_PARAMS, sort_keys=True), sorted(tables),
+           int(time.time() * 1000), path)
+    spark.createDataFrame([row], MANIFEST_SCHEMA).coalesce(1).write.json(
+        os.path.join(path, "manifest"))
 
 
-def bundle_path(spark: SparkSession, data_dir: str) -> str:
-    """The bundle folder for a data folder and the current parameters."""
-    key = hashlib.sha1((os.path.abspath(data_dir) + json.dumps(
-        BUNDLE_PARAMS, sort_keys=True)).encode()).hexdigest()[:16]
-    return os.path.join(shared_dir(spark), f"model-bundle-{key}")
+def bundle_root(spark: SparkSession, data_dir: str) -> str:
+    """The folder holding the bundles of a data folder."""
+    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
+    return os.path.join(shared_dir(spark), f"model-bundles-{key}")
 
 
-def train_bundle(s: Stages, path: str) -> dict[str, DataFrame]:
+def train_bundle(s: Stages, root: str) -> tuple[dict[str, DataFrame], str]:
+    """Fit everything into a new bundle folder under ``root``."""
+    path = os.path.join(root, f"bundle-{uuid.uuid4().hex[:12]}")
     tables = {**_fit_artist_side(s, path), **_fit_lyrics_side(s, path)}
     _write_manifest(s.spark, path, tables)
-    return tables
+    return tables, path
 
 
-def load_bundle(spark: SparkSession, path: str) -> dict[str, DataFrame] | None:
-    """The bundle's tables, or None if it has no manifest or other parameters."""
-    manifest = read_manifest(spark, path)
-    if manifest is None or manifest["params"] != json.dumps(BUNDLE_PARAMS, sort_keys=True):
+def load_bundle(spark: SparkSession, root: str) -> tuple[dict[str, DataFrame], str] | None:
+    """The newest complete bundle under ``root`` fitted with the current
+    parameters, or None.  Manifests are read together with one glob."""
+    try:
+        manifests = spark.read.schema(MANIFEST_SCHEMA).json(os.path.join(root, "*", "manifest"))
+        rows = (manifests.where(manifests.params == json.dumps(BUNDLE_PARAMS, sort_keys=True))
+                .orderBy(manifests.created.desc()).limit(1).collect())
+    except AnalysisException:
+        return None
+    if not rows:
         return None
+    path = rows[0]["path"]
     return {name: spark.read.parquet(os.path.join(path, name))
-            for name in manifest["components"]}
+            for name in rows[0]["components"]}, path
 
 
-def load_or_train(spark: SparkSession, data_dir: str, path: str | None = None
+def load_or_train(spark: SparkSession, data_dir: str, root: str | None = None
                   ) -> tuple[dict[str, DataFrame], bool, str]:
-    path = path or bundle_path(spark, data_dir)
-    tables = load_bundle(spark, path)
-    if tables is not None:
-        return tables, True, path
-    return train_bundle(Stages(spark, data_dir), path), False, path
+    """Reuse the newest matching bundle, or fit a new one."""
+    root = root or bundle_root(spark, data_dir)
+    found = load_bundle(spark, root)
+    if found is not None:
+        return found[0], True, found[1]
+    tables, path = train_bundle(Stages(spark, data_dir), root)
+    return tables, False, path
 
 
 def train_artist_models(spark: SparkSession, data_dir: str) -> DataFrame:

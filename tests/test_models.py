@@ -42,6 +42,9 @@ def test_standin_centres_are_first_distinct_vectors(spark):
 def test_bundle_is_reused_and_refitted_without_manifest(spark, tmp_path):
     data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     path = str(tmp_path / "bundle")
+    # A bundle folder whose fit never finished has tables but no manifest.
+    spark.range(3).write.parquet(os.path.join(path, "bundle-unfinished", "factors"))
+    assert models.load_bundle(spark, path) is None
     tables, reused, _ = models.load_or_train(spark, data, path)
     assert not reused
     clusters = tables["user_clusters"]
