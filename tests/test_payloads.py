@@ -68,3 +68,16 @@ def test_register_new_users(spark):
     assert sorted(r.signup_id for r in ok.collect()) == [2, 3, 5, 6]
     assert sorted((r.signup_id, r.reason) for r in bad.collect()) == [
         (1, "name_taken"), (4, "name_taken"), (7, "name_taken")]
+
+
+def test_republishing_replaces_the_served_snapshot(spark, tmp_path):
+    import time as _time
+    library = spark.createDataFrame([("U1", ["a"])], "user_id string, artists array<string>")
+    catalog = spark.createDataFrame(
+        [("a", [("T1", "S1", "t")])],
+        "artist string, songs array<struct<track_id:string,song_id:string,title:string>>")
+    root = str(tmp_path / "docs")
+    documents.publish_documents(documents.pack_documents(library, catalog), root)
+    _time.sleep(0.01)
+    documents.publish_documents(documents.pack_documents(library, catalog), root)
+    assert documents.latest_documents(spark, root).count() == 2
