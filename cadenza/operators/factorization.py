@@ -63,13 +63,13 @@ def _fit_one(ratings: DataFrame, cluster_id: int, rows: int, params: dict):
 
 
 def train_als_per_cluster(rated: DataFrame, params: dict | None = None,
-                          parallel_fits: int = 4) -> DataFrame:
+                          parallel_fits: int = 16) -> DataFrame:
     """One independent implicit ALS fit per cluster with ratings.
 
     Clusters share nothing (implicit ALS couples every item through the
     item Gramian, so one joint fit would not be equivalent), so each cluster
-    is its own distributed fit; a few fits run concurrently to keep executors
-    busy when clusters are small.  Block counts follow the cluster's size.
+    is its own distributed fit; up to ``parallel_fits`` fits are submitted
+    concurrently so small clusters do not leave executors idle.  Block counts follow the cluster's size.
     The result is ``(cluster_id, kind, id, features array<float>)``.
     """
     params = {**ALS_PARAMS, **(params or {})}
@@ -78,7 +78,7 @@ def train_als_per_cluster(rated: DataFrame, params: dict | None = None,
     if not sizes:
         raise ValueError("no ratings to fit")
     rated = rated.select("user_idx", "artist_idx", "rating", "cluster_id")
-    with ThreadPoolExecutor(max_workers=max(1, parallel_fits)) as pool:
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_fits, len(sizes)))) as pool:
         parts = list(pool.map(lambda cs: _fit_one(rated, cs[0], cs[1], params), sizes))
     out = parts[0]
     for p in parts[1:]:
