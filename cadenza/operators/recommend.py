@@ -30,6 +30,9 @@ def expand_seed_artists(top_users: DataFrame, top_artists: DataFrame,
     """
     hop = top_users.select("cluster_id", F.col("artist_idx").alias("seed_idx"), "user_idx")
     best = top_artists.select("user_idx", F.col("artist_idx").alias("cand_idx"), "score")
+    # A few listeners can top the lists of many seeds; each of them meets at
+    # most k rows of ``best``, so such a hot key costs time, not memory, and
+    # adaptive execution splits its partition.
     cands = (hop.join(best, "user_idx")
              .groupBy("cluster_id", "seed_idx", "cand_idx").agg(F.max("score").alias("score"))
              .where(F.col("cand_idx") != F.col("seed_idx")))
