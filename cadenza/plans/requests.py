@@ -132,7 +132,12 @@ def all_rejects(s: Stages) -> DataFrame:
     cols = ["msg_offset", "reason"]
     unknown = s.routed.where(F.col("reject_reason").isNotNull()).select(
         "msg_offset", F.col("reject_reason").alias("reason"))
-    parts = [unknown, _existing(s)[1].select(*cols), _seeded(s, "cold_start")[1].select(*cols),
+    # Every clustered listener holds factors in its cluster's model, so the
+    # cluster assignments decide ``no_factors`` without scoring anything.
+    no_factors = s.requests_of("existing").join(
+        s.user_clusters.select("user_id"), "user_id", "left_anti").select(
+        "msg_offset", F.lit("no_factors").alias("reason"))
+    parts = [unknown, no_factors, _seeded(s, "cold_start")[1].select(*cols),
              _seeded(s, "similar")[1].select(*cols), _session_vectors(s)[1].select(*cols)]
     out = parts[0]
     for p in parts[1:]:

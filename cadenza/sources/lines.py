@@ -100,9 +100,6 @@ def ingest_vocabulary(lines: DataFrame) -> DataFrame:
         "word")
 
 
-_PAIR = r"^[+-]?[0-9]+:[+-]?[0-9]+$"
-
-
 def ingest_lyrics(lines: DataFrame, vocabulary: DataFrame
                   ) -> tuple[DataFrame, DataFrame]:
     """Lyrics ``(track_id, word_id, word_count)`` and rejected lines.
@@ -126,11 +123,11 @@ def ingest_lyrics(lines: DataFrame, vocabulary: DataFrame
         "line_id", F.get(f, 0).alias("track_id"),
         F.explode(F.slice(f, 3, F.greatest(F.size(f) - 2, F.lit(0)))).alias("pair"))
     kv = exploded.select("*", F.split(F.col("pair"), ":").alias("kv"))
-    kv = kv.select("line_id", "track_id", "pair",
+    kv = kv.select("line_id", "track_id", (F.size("kv") == 2).alias("_two"),
                    F.get(F.col("kv"), 0).alias("_w"), F.get(F.col("kv"), 1).alias("_c"))
     parsed = kv.select(
         "line_id", "track_id",
-        F.coalesce(F.col("pair").rlike(_PAIR) & is_int32(F.col("_w")) & is_int32(F.col("_c")),
+        F.coalesce(F.col("_two") & is_int32(F.col("_w")) & is_int32(F.col("_c")),
                    F.lit(False)).alias("parsed"),
         F.col("_w").try_cast("int").alias("word_id"),
         F.col("_c").try_cast("int").alias("word_count"))

@@ -65,12 +65,13 @@ def test_lyrics_lines(spark):
            "T3,9,1:x",               # bad pair
            "T4,9,1:1,77:2",          # unknown word
            "T5,9",                   # no pairs: nothing, not a reject
+           "T6,9,1:2:3",             # three parts are a bad pair
            "T2,9,1:2,2:3,"]          # a repeated line contributes again
     rows, rejects = lines.ingest_lyrics(_lines(spark, raw), vocab)
     assert sorted(tuple(r) for r in rows.collect()) == sorted([
         ("TRAAAAV128F421A322", 1, 6), ("T2", 1, 2), ("T2", 2, 3), ("T2", 1, 2), ("T2", 2, 3)])
     assert sorted((r.raw, r.reason) for r in rejects.collect()) == [
-        ("T3,9,1:x", "bad_pair"), ("T4,9,1:1,77:2", "unknown_word")]
+        ("T3,9,1:x", "bad_pair"), ("T4,9,1:1,77:2", "unknown_word"), ("T6,9,1:2:3", "bad_pair")]
 
 
 def test_xml_codec_round_trip(spark):
