@@ -41,10 +41,18 @@ def fit_kmeans(vectors: DataFrame, k: int, max_iter: int, seed: int = 42,
 
     Fewer than k centres come back when there are fewer distinct vectors.
     """
+    return fit_kmeans_with_iterations(vectors, k, max_iter, seed, tol)[0]
+
+
+def fit_kmeans_with_iterations(vectors: DataFrame, k: int, max_iter: int, seed: int = 42,
+                               tol: float = 1e-4) -> tuple[Centres, int]:
+    """``fit_kmeans`` plus the number of Lloyd iterations it ran; a fit that
+    stopped before ``max_iter`` converged to a fixed point."""
     data = vectors.select(array_to_vector("features").alias("features"))
     model = KMeans(k=k, maxIter=max_iter, seed=seed, tol=tol,
                    featuresCol="features", distanceMeasure="euclidean").fit(data)
-    return [(i, [float(v) for v in c]) for i, c in enumerate(model.clusterCenters())]
+    centres = [(i, [float(v) for v in c]) for i, c in enumerate(model.clusterCenters())]
+    return centres, int(model.summary.numIter)
 
 
 def centres_frame(spark: SparkSession, centres: Centres) -> DataFrame:

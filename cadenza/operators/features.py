@@ -9,6 +9,9 @@ swapped in.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,11 +62,28 @@ def user_artist_vectors(top_artists: DataFrame, artist_index: DataFrame,
 
 # ---------------------------------------------------------------- lyrics --
 
-def tag_vocabulary(vocabulary: DataFrame, lexicon: DataFrame) -> DataFrame:
+def tag_vocabulary(vocabulary: DataFrame, lexicon: DataFrame,
+                   tagger: Callable[[pd.Series], pd.Series] | None = None) -> DataFrame:
     """One tag per vocabulary word: the first tag of the lexicon entry whose
-    word equals it exactly, or null."""
+    word equals it exactly, or null.
+
+    ``tagger`` optionally tags the words the lexicon leaves untagged: it maps
+    a pandas Series of words to a Series of tags (or None) and runs on Arrow
+    batches with ``mapInPandas``, each word alone.
+    """
     lex = lexicon.select("word", F.get(F.col("tags"), 0).alias("tag"))
-    return vocabulary.join(lex, "word", "left").select("word_id", "word", "tag")
+    tagged = vocabulary.join(lex, "word", "left").select("word_id", "word", "tag")
+    if tagger is None:
+        return tagged
+
+    def fill(batches):
+        for pdf in batches:
+            missing = pdf["tag"].isna()
+            if missing.any():
+                pdf.loc[missing, "tag"] = list(tagger(pdf.loc[missing, "word"]))
+            yield pdf
+
+    return tagged.mapInPandas(fill, schema=tagged.schema)
 
 
 def lyrics_with_tags(lyrics: DataFrame, word_tags: DataFrame) -> DataFrame:

@@ -57,3 +57,18 @@ def test_session_vector_pools_distinct_tracks(spark):
     assert [(r.msg_offset, r.features) for r in vec.collect()] == [
         (1, [7.0, 9.0, 0.0, 0.0, 8.0, 0.0])]
     assert [(r.msg_offset, r.reason) for r in rejects.collect()] == [(2, "no_lyrics")]
+
+
+def test_tagger_fills_words_the_lexicon_misses(spark):
+    vocab = spark.createDataFrame([(1, "quickly"), (2, "run"), (3, "Blue")], "word_id int, word string")
+    lexicon = spark.createDataFrame([("run", ["VB", "NN"]), ("blue", ["JJ"])],
+                                    "word string, tags array<string>")
+    plain = {r.word_id: r.tag for r in features.tag_vocabulary(vocab, lexicon).collect()}
+    assert plain == {1: None, 2: "VB", 3: None}
+
+    def suffix_tagger(words):
+        return words.map(lambda w: "RB" if w.endswith("ly") else None)
+
+    filled = {r.word_id: r.tag for r in
+              features.tag_vocabulary(vocab, lexicon, suffix_tagger).collect()}
+    assert filled == {1: "RB", 2: "VB", 3: None}

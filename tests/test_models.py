@@ -54,12 +54,23 @@ def test_bundle_is_reused_and_refitted_without_manifest(spark, tmp_path):
     again, reused, _ = models.load_or_train(spark, data, path)
     assert reused
     assert again["user_clusters"].count() == clusters.count()
-    centres = clustering.centres_from_frame(tables["song_centroids"])
-    assigned = clustering.assign_clusters(tables["song_clusters"].select("features"), centres)
-    means = assigned.groupBy("cluster_id").agg(
-        *[F.avg(F.col("features")[i]).alias(f"m{i}") for i in range(6)]).collect()
-    by_id = dict(centres)
-    moved = [r.cluster_id for r in means
-             if not all(math.isclose(r[f"m{i}"], by_id[r.cluster_id][i], rel_tol=1e-4, abs_tol=1e-6)
-                        for i in range(6))]
-    assert len(moved) <= 1
+
+
+
+def test_segmentations_are_fixed_points(spark):
+    from cadenza.plans.context import Stages
+    s = Stages(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    for vectors, k, max_iter, dim in ((s.song_vectors, 28, 30, 6),
+                                      (s.user_lyric_vectors, 8, 20, 9),
+                                      (s.user_vectors, 12, 30, 3)):
+        centres, iterations = clustering.fit_kmeans_with_iterations(vectors, k, max_iter)
+        assert 0 < len(centres) <= k and all(len(c) == dim for _, c in centres)
+        if iterations >= max_iter:
+            continue
+        assigned = clustering.assign_clusters(vectors.select("features"), centres)
+        means = assigned.groupBy("cluster_id").agg(
+            *[F.avg(F.col("features")[i]).alias(f"m{i}") for i in range(dim)]).collect()
+        by_id = dict(centres)
+        for r in means:
+            for i in range(dim):
+                assert math.isclose(r[f"m{i}"], by_id[r.cluster_id][i], rel_tol=1e-4, abs_tol=1e-9)
