@@ -30,10 +30,11 @@ TOP_USERS = 5
 TOP_SONGS = 10
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite",
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
                 partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet and return the table read back, which also
-    cuts the lineage of everything computed before it."""
+    """Write ``df`` as Parquet to a new folder and return the table read
+    back, which also cuts the lineage of everything computed before it.
+    An existing folder is an error, never silently replaced."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

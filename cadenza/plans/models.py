@@ -23,7 +23,7 @@ from pyspark.sql.utils import AnalysisException
 from cadenza.operators import clustering, factorization, recommend
 from cadenza.plans.context import (ARTIST_USERS_KMEANS, LYRIC_USERS_KMEANS, SONGS_KMEANS,
                                    TOP_ARTISTS, TOP_SONGS, TOP_USERS, Stages, write_table)
-from cadenza.plans.payloads import _documents
+from cadenza.plans.payloads import serving_documents
 from cadenza.session import shared_dir
 from cadenza.sources import documents
 from cadenza.streaming.serve import ServingModel
@@ -201,7 +201,7 @@ def bootstrap_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
     from cadenza.plans.streams import serve_requests
     s = Stages(spark, data_dir)
     tables, _, _ = load_or_train(spark, data_dir)
-    documents.publish_documents(_documents(s), s.scratch("serving-documents"))
+    documents.publish_documents(serving_documents(s), s.scratch("serving-documents"))
     base = serve_requests(spark, data_dir, serving_model(s, tables), s.scratch("bootstrap-serve"))
     return spark.read.parquet(os.path.join(base, "answers")).select(
         "msg_offset", "request_id", "user_id", "kind", "rank", "item", "score")
