@@ -58,7 +58,7 @@ def recommend_existing_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _cold_start_answers(s: Stages) -> tuple[DataFrame, DataFrame, DataFrame]:
     accepted, rejects = _seeded(s, "cold_start")
-    accepted = s.materialize("cold-start-accepted", accepted.join(
+    accepted = s.keep(accepted.join(
         s.requests_of("cold_start").select("msg_offset", "logged_at"), "msg_offset"))
     answers = recommend.recommend_from_seeds(accepted, s.expansions)
     return accepted, answers, rejects
