@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm import byte_pairs, sharding, token_files, url_filter, vector_search
+from cadenza.llm import (byte_pairs, decontamination, personal_data, sharding, token_files, toxicity,
+                         url_filter, vector_search)
 from cadenza.llm.tables import read
 from cadenza.session import fresh_dir
 
 #: Sites whose pages are always kept or dropped.
 SITE_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
 
+#: Score from which a document counts as toxic.
+TOXIC = 0.7
+
 
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five vectors with the largest inner products for every fiftieth vector."""
@@ -64,3 +68,35 @@ def round_trip_byte_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = byte_pairs.decode_tokens(byte_pairs.encode_texts(read(spark, data_dir, "documents")))
     return decoded.select("doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
                           F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold passages of the benchmark, and the items they hold."""
+    return decontamination.find_leaks(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number, digest and places of the personal data in every document."""
+    found = personal_data.find_spans(read(spark, data_dir, "documents").select("doc_id", "text"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("spans", lambda s: s["kind"].isin(list(personal_data.PATTERNS)))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, personal_data.PATTERNS), F.sha2(listed(base), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
+
+
+def held_out(doc_id) -> F.Column:
+    """Whether a document is kept from training, to measure on."""
+    return F.crc32(doc_id.cast("string")) % 3 == 1
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Network:
+    return toxicity.fit(docs, labels.where(~held_out(F.col("doc_id"))))
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, by a model that never saw the held-out ones."""
+    docs = read(spark, data_dir, "documents")
+    scored = toxicity.score(docs, toxicity_model(docs, read(spark, data_dir, "labels")))
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+                         (F.col("score") >= TOXIC).cast("int").alias("predicted"))
