@@ -18,20 +18,12 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.llm.tables import numbers, texts, written
+from cadenza.llm.tables import numbers, small, texts, written
 
 WORDS = 5
 SIMILARITY = 0.8
 RADIUS = 15
 BLOCKS, BLOCK_BITS = 4, 16
-#: Rows of two or three numbers that may be copied to every executor (about
-#: 24 bytes each); larger tables join by shuffle.
-BROADCAST_ROWS = 2_000_000
-
-
-def _small(df: DataFrame) -> DataFrame:
-    """``df``, a written table, marked for broadcast if its count allows it."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
 def _words(text) -> F.Column:
@@ -97,12 +89,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     docs = texts(docs).where(F.col("doc_id").isNotNull())
     hashes = docs.select("doc_id", _words(F.col("text")).alias("words")).select(
         "doc_id", F.posexplode(_hashes(F.col("words"))).alias("place", "hash"))
-    windows = written(hashes.join(_small(known), "hash").select(
+    windows = written(hashes.join(small(known), "hash").select(
         "doc_id", F.greatest(F.col("place") - F.col("offset"), F.lit(0)).alias("start"), "length").distinct(), "windows")
 
     wanted = written(windows.select("doc_id").distinct(), "window-documents")
     # Only documents with windows are read again, each with all of its windows.
-    passages = (docs.join(_small(wanted), "doc_id", "left_semi").select("doc_id", _words(F.col("text")).alias("words"))
+    passages = (docs.join(small(wanted), "doc_id", "left_semi").select("doc_id", _words(F.col("text")).alias("words"))
                 .join(windows, "doc_id")
                 .select("doc_id", F.slice("words", F.col("start") + 1, F.col("length")).alias("passage")).distinct())
     prints = passages.withColumn("bits", fingerprint(F.col("passage"))).select(

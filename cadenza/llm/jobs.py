@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm import (byte_pairs, decontamination, personal_data, sharding, token_files, toxicity,
+from cadenza.llm import (byte_pairs, decontamination, near_duplicates, personal_data, sharding, token_files, toxicity,
                          url_filter, vector_search)
 from cadenza.llm.tables import read
 from cadenza.session import fresh_dir
@@ -100,3 +100,9 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = toxicity.score(docs, toxicity_model(docs, read(spark, data_dir, "labels")))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    similarity = near_duplicates.Similarity(words=3, least=90)
+    return near_duplicates.near_duplicate_groups(read(spark, data_dir, "documents"), similarity)

@@ -17,8 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.llm.decontamination import _small
-from cadenza.llm.tables import written
+from cadenza.llm.tables import small, written
 
 #: Each finds what the plain pattern in the comment finds, leftmost first,
 #: but starts only where a match can start and never backtracks.
@@ -109,7 +108,7 @@ def revealing_words(docs: DataFrame) -> DataFrame:
     candidates = written(beside.select("word").distinct(), "entity-words")
     # Word counts come from all texts of the corpus.
     words = docs.select("text_key", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word"))
-    n_word = (words.join(_small(candidates), "word").distinct()
+    n_word = (words.join(small(candidates), "word").distinct()
               .groupBy("word").agg(F.count(F.lit(1)).alias("n_word")))
     total = docs.select("text_key").distinct().count()
     information = F.log2(F.lit(float(total)) / F.col("n_entity"))

@@ -6,6 +6,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +15,9 @@ from cadenza.session import fresh_dir
 #: Text bytes an operator handles at once inside a task.  One document larger
 #: than this is still handled whole, alone.
 SLICE_BYTES = 4_000_000
+#: Rows of a few numbers or words that may be copied to every executor, at
+#: some 30 bytes each; larger tables join by shuffle.
+BROADCAST_ROWS = 2_000_000
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,6 +34,19 @@ def written(df: DataFrame, purpose: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small(df: DataFrame) -> DataFrame:
+    """``df``, a written table of narrow rows, marked for broadcast if its
+    count allows it."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is not in ``rejected``; those without an
+    id stay."""
+    ids = written(rejected.select("doc_id").where(F.col("doc_id").isNotNull()).distinct(), "rejected")
+    return docs.join(small(ids), "doc_id", "left_anti").select(docs.columns)
+
+
 def numbers(values, kind: str = "long") -> F.Column:
     """An array column of many whole numbers, as one literal."""
     return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>")
@@ -61,7 +78,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str,
     ``max_bytes`` bytes (one row at least)."""
     for batch in batches:
         start, held = 0, 0
-        sizes = pa.compute.binary_length(batch.column(column)).to_pylist()
+        sizes = pc.binary_length(batch.column(column)).to_pylist()
         for i, size in enumerate(sizes):
             if i > start and held + (size or 0) > max_bytes:
                 yield batch.slice(start, i - start)
