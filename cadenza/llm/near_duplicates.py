@@ -6,11 +6,13 @@ over the points finds every text that could reach the wanted similarity, and
 the shingles themselves decide about those.
 
 One tree over a whole corpus would not fit anywhere.  Texts first meet by
-keys that no linked pair can miss: if two sets differ in at most ``k``
-shingles and the hash range is cut into more than ``k`` parts, some part holds
-the same shingles in both.  Texts that share such a part, directly or through
-others, form a block, and each block gets its tree.  Equal sets count as one
-text throughout."""
+keys that no linked pair can miss: if all sets are sorted by one order, two
+that overlap enough share a shingle among the first few of both.  The order
+goes by how common a shingle is, so passages that many texts quote come last
+and bring no strangers together.  Texts of similar size that share a key, directly or
+through others, form a block, and each block gets its tree.  Equal sets count as
+one text throughout.
+"""
 
 from __future__ import annotations
 
@@ -30,6 +32,9 @@ GROUPS, FAN = 16, 32
 #: Shingles a task compares at once; larger blocks are cut into tiles, and
 #: every pair of tiles is compared.
 TILE_SHINGLES = 2_000_000
+#: Counters for how common shingles are, whatever the size of the corpus, and
+#: the pieces they are added up in.
+COUNTERS, PIECES = 2 ** 20, 64
 
 _WORD = np.array([not (b == 0x20 or 0x09 <= b <= 0x0D) for b in range(256)])
 _BYTE = np.random.default_rng(11).integers(1, 2 ** 63, 256, dtype=np.uint64)
@@ -85,51 +90,20 @@ class Similarity:
     least: int = 80
     most: int = 100
 
-    def differ(self, total: int) -> int:
-        """Most shingles in which linked sets of ``total`` members can differ."""
-        return (self.most - self.least) * total // (self.most + self.least)
-
-    def bands(self, largest: int) -> list[int]:
-        """First sizes of the bands up to two beyond the largest set; linked
-        sets lie in one band or in two that adjoin."""
-        first = [1]
-        while len(first) < 4 or first[-3] <= largest:
-            first.append(first[-1] * self.most ** 2 // self.least ** 2 + 1)
-        return first
-
-    def keys(self, shingles: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
-        """The keys of every set.
-
-        A part with very few shingles is a weak key, as unrelated texts may
-        share it.  Linked sets agree in at least ``spare`` parts, so sets with
-        fewer weak parts than that can leave their weak keys out."""
-        first = self.bands(int(sizes.max(initial=1)))
-        band = np.searchsorted(first, sizes, side="right") - 1
-        weak_below = (self.most + self.least) // (6 * (self.most - self.least))
-        starts, out = np.cumsum(sizes) - sizes, []
-        for i, (start, size) in enumerate(zip(starts.tolist(), sizes.tolist())):
-            own, keys = shingles[start:start + size], []
-            running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(own)])
-            for b in (int(band[i]), int(band[i]) + 1):
-                # The next band matters only to sets that reach into it.
-                if not size or b > band[i] and size * self.most < first[b] * self.least:
-                    continue
-                k = self.differ(2 * (first[b + 1] - 1))
-                if not k:
-                    continue
-                spare = 3 + k // 40
-                parts = k + spare
-                part = (((own >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)).astype(np.int64)
-                held = np.bincount(part, minlength=parts)
-                ends = np.cumsum(held)
-                sums = running[ends] - running[ends - held]
-                number = np.arange(parts, dtype=np.uint64) + np.uint64(b << 32)
-                weak = held < weak_below
-                if weak.sum() >= spare:
-                    weak[:] = False
-                keys.append(_mix(sums + _mix(number + _STEP))[~weak])
-            out.append(np.concatenate(keys) if keys else np.zeros(0, np.uint64))
-        return out
+    def keys(self, shingles: np.ndarray, sizes: np.ndarray, common: np.ndarray) -> list[np.ndarray]:
+        """The first shingles of every set, rare ones first: one more than can
+        be missing from a linked set."""
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        order = np.lexsort((shingles, common[_counter(shingles)], owner))
+        first = sizes - (self.least * sizes + self.most - 1) // self.most + 1
+        place = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        keep = place < first[owner]
+        ends = np.cumsum(np.bincount(owner[keep], minlength=len(sizes)))
+        return np.split(shingles[order][keep], ends[:-1])
+
+
+def _counter(shingles: np.ndarray) -> np.ndarray:
+    return (shingles % np.uint64(COUNTERS)).astype(np.int64)
 
 
 class CountTree:
@@ -217,14 +191,50 @@ def _signed(x: np.ndarray) -> np.ndarray:
     return x.view(np.int64)
 
 
+def _shingles_of(batch: pa.RecordBatch, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
+    return shingle_sets(batch.column("text").cast(pa.binary()).to_pylist(), similarity.words)
+
+
+def _how_common(docs: DataFrame, similarity: Similarity) -> np.ndarray:
+    """Texts that hold a shingle, for every counter: shingles that hash to the
+    same counter are counted together.  The result has a fixed size."""
+    schema, size = "piece int, counts binary", COUNTERS // PIECES
+
+    def pieces(total: dict[int, np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()),
+                                           pa.array([c.tobytes() for c in total.values()], pa.binary())], ["piece", "counts"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in slices(batches, "text"):
+            total += np.bincount(_counter(_shingles_of(batch, similarity)[0]), minlength=COUNTERS)
+        if total.any():
+            yield pieces({i: total[i * size:(i + 1) * size] for i in range(PIECES)})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for piece, counts in zip(batch.column("piece").to_pylist(), batch.column("counts").to_pylist()):
+                total[piece] = total.get(piece, 0) + np.frombuffer(counts, np.int64)
+        yield pieces(total)
+
+    common = np.zeros(COUNTERS, np.int64)
+    counted = texts(docs).mapInArrow(count, schema).repartition(PIECES, "piece").mapInArrow(add, schema)
+    for row in counted.collect():
+        common[row["piece"] * size:(row["piece"] + 1) * size] = np.frombuffer(row["counts"], np.int64)
+    return common
+
+
 def _describe(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """``doc_id, n_shingles, signature, keys`` of every text."""
+    common = docs.sparkSession.sparkContext.broadcast(_how_common(docs, similarity))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            shingles, sizes = shingle_sets(batch.column("text").cast(pa.binary()).to_pylist(), similarity.words)
+            shingles, sizes = _shingles_of(batch, similarity)
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(sizes), pa.array(_signatures(shingles, sizes)),
-                pa.array([_signed(k) for k in similarity.keys(shingles, sizes)], pa.list_(pa.int64()))],
+                pa.array([_signed(k) for k in similarity.keys(shingles, sizes, common.value)], pa.list_(pa.int64()))],
                 ["doc_id", "n_shingles", "signature", "keys"])
 
     return texts(docs).mapInArrow(run, "doc_id long, n_shingles long, signature long, keys array<long>")
@@ -247,7 +257,7 @@ def _links(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataF
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            shingles, sizes = shingle_sets(batch.column("text").cast(pa.binary()).to_pylist(), similarity.words)
+            shingles, sizes = _shingles_of(batch, similarity)
             ends = np.cumsum(sizes)
             # An id may belong to several texts; only the described one counts.
             same = _signatures(shingles, sizes) == batch.column("signature").to_numpy()
@@ -288,11 +298,16 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     filled = described.where("n_shingles > 0")
     classes = written(filled.groupBy("signature", "n_shingles").agg(
         F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys")), "classes")
-    by_key = Window.partitionBy("key").orderBy("signature")
-    met = classes.select("signature", F.explode("keys").alias("key")).withColumn("first", F.first("signature").over(by_key))
-    blocks = components(met.where("signature != first").select(F.col("signature").alias("a"), F.col("first").alias("b")))
-    members = written(classes.drop("keys").join(blocks.select(F.col("node").alias("signature"), F.col("component").alias("block")),
-                                                "signature"), "members")
+    # Linked sets are of similar size, and so are all sets between them when
+    # those with the same key stand in order: neighbours alone need linking.
+    by_key = Window.partitionBy("key").orderBy("n_shingles", "signature")
+    before = classes.select("signature", "n_shingles", F.explode("keys").alias("key")).select(
+        F.col("signature").alias("a"), F.lag("signature").over(by_key).alias("b"),
+        F.lag("n_shingles").over(by_key).alias("smaller"), "n_shingles")
+    blocks = components(before.where(F.col("smaller") * similarity.most >= F.col("n_shingles") * similarity.least)
+                        .select("a", "b")).withColumnsRenamed({"node": "signature", "component": "block"})
+    # What follows reads the texts of documents that met another one.
+    members = written(classes.drop("keys").join(blocks, "signature"), "members")
     linked = components(_links(docs, members, similarity)).withColumnRenamed("node", "signature")
     named = classes.select("signature", "doc_id").join(linked, "signature", "left").select(
         "signature", "doc_id", F.coalesce("component", "signature").alias("component"))
