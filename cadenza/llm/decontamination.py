@@ -100,12 +100,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     prints = passages.withColumn("bits", fingerprint(F.col("passage"))).select(
         "doc_id", "passage", "bits", F.posexplode(_blocks(F.col("bits"))).alias("block", "value"))
 
-    index = (items.withColumn("item_bits", fingerprint(F.col("words")))
-             .select("item_id", "words", "item_bits", F.posexplode(_blocks(F.col("item_bits"))).alias("block", "own"))
-             .withColumn("mask", F.explode(numbers(_variants())))
-             .select("item_id", "words", "item_bits", "block", F.col("own").bitwiseXOR(F.col("mask")).alias("value")))
-    near = prints.join(index, ["block", "value"]).where(
-        F.bit_count(F.col("bits").bitwiseXOR(F.col("item_bits"))) <= RADIUS)
-    scored = near.select("doc_id", "item_id", similarity(_shingles(F.col("passage")), _shingles(F.col("words"))).alias("similarity"))
+    items = items.withColumn("item_bits", fingerprint(F.col("words")))
+    # The variants carry fingerprints alone; words join once pairs are known.
+    index = written(items.select("item_bits", F.posexplode(_blocks(F.col("item_bits"))).alias("block", "own"))
+                    .withColumn("mask", F.explode(numbers(_variants())))
+                    .select("item_bits", "block", F.col("own").bitwiseXOR(F.col("mask")).alias("value")).distinct(), "variants")
+    near = (prints.join(small(index), ["block", "value"])
+            .where(F.bit_count(F.col("bits").bitwiseXOR(F.col("item_bits"))) <= RADIUS)
+            .select("doc_id", "passage", "item_bits").distinct())
+    scored = near.join(items, "item_bits").select(
+        "doc_id", "item_id", similarity(_shingles(F.col("passage")), _shingles(F.col("words"))).alias("similarity"))
     return (scored.where(F.col("similarity") >= SIMILARITY)
             .groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity")))

@@ -37,7 +37,7 @@ def written(df: DataFrame, purpose: str, partition_by: list[str] | None = None)
 def small(df: DataFrame) -> DataFrame:
     """``df``, a written table of narrow rows, marked for broadcast if its
     count allows it."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df.hint("merge")
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
