@@ -27,7 +27,7 @@ from cadenza.llm.tables import slices, texts
 #: How byte-level vocabularies cut a text into words before merging.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Encoded words a worker remembers; the memory starts afresh beyond it.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 
 
 def byte_letters() -> dict[str, int]:

@@ -14,7 +14,7 @@ from cadenza.session import fresh_dir
 
 #: Text bytes an operator handles at once inside a task.  One document larger
 #: than this is still handled whole, alone.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 #: Rows of a few numbers or words that may be copied to every executor, at
 #: some 30 bytes each; larger tables join by shuffle.
 BROADCAST_ROWS = 2_000_000

@@ -26,12 +26,12 @@ from cadenza.llm.tables import slices, texts
 WINDOW, STEP = 64, 48
 #: Sizes of word vectors, hidden states and the tables of hashed n-grams.
 WIDTH, HIDDEN, BUCKETS = 12, 8, 2 ** 14
-#: Bounds of the training sample: texts of each label, and bytes of a text.
+#: Bounds of the training sample: documents of each label, and bytes of a text.
 SAMPLE_TEXTS, SAMPLE_BYTES = 1000, 16_000
 #: Training steps, windows in each, and the first step's size.
 STEPS, BATCH, RATE = 240, 96, 0.02
 #: Distinct words a worker remembers; the memory starts afresh beyond it.
-REMEMBERED = 250_000
+REMEMBERED = 150_000
 
 #: Columns of the update, reset and new-state gates.
 GATES = [slice(k * HIDDEN, (k + 1) * HIDDEN) for k in range(3)]
@@ -202,16 +202,17 @@ def train(sample: list[str], labels: list[int], seed: int = 7) -> Network:
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> Network:
-    """Train on labelled texts: for each label at most ``SAMPLE_TEXTS`` texts
-    of at most ``SAMPLE_BYTES``, picked by a hash of the text.
+    """Train on labelled texts: for each label ``SAMPLE_TEXTS`` documents picked
+    by a hash of their ids, without those of more than ``SAMPLE_BYTES``.
 
     ``labels`` holds ``doc_id, toxic``; rows with a null label are left out."""
-    known = labels.where(F.col("toxic").isNotNull()).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    short = texts(docs).where(F.octet_length("text").between(1, SAMPLE_BYTES)).join(known, "doc_id")
-    rows = []
-    for label in (0, 1):
-        rows += (short.where(F.col("toxic") == label).select("text", "toxic")
-                 .orderBy(F.xxhash64("text"), "text").limit(SAMPLE_TEXTS).collect())
+    known = labels.where(F.col("doc_id").isNotNull()).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    picked = [known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_TEXTS)
+              for label in (0, 1)]
+    # A fixed number of ids; only their texts leave the scan.
+    rows = (texts(docs).where(F.octet_length("text").between(1, SAMPLE_BYTES))
+            .join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id").collect())
+    rows.sort(key=lambda r: (r["doc_id"], r["text"], r["toxic"]))
     return train([r["text"] for r in rows], [r["toxic"] for r in rows])
 
 
