@@ -36,7 +36,7 @@ def with_fields(df: DataFrame, col: str, delimiter_regex: str, name: str = "f")
 
 def is_int32(col: Column) -> Column:
     """True when a string is a decimal integer that fits in 32 bits."""
-    return col.rlike(r"^[+-]?[0-9]+$") & col.try_cast("int").isNotNull()
+    return col.rlike(r"^[+-]?[0-9]+\z") & col.try_cast("int").isNotNull()
 
 
 def xml_escape(col: Column) -> Column:

@@ -68,13 +68,13 @@ def artist_listener_stats(user_artist: DataFrame, songs: DataFrame) -> DataFrame
         F.coalesce(F.col("catalog_songs"), F.lit(0)).cast("long").alias("catalog_songs"))
 
 
-def approx_listeners_per_artist(plays_songs: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of distinct listeners per artist.
+def approx_listeners_per_artist(plays_songs: DataFrame, log2_size: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct listeners per artist, within 5% of the
+    exact count.
 
-    Sketches merge map-side, so no (artist, listener) pair is shuffled; the
-    relative standard deviation ``rsd`` sets the sketch size (0.005 is 2^16
-    registers, about 52 KB per artist and task), which keeps every estimate
-    well inside 5% of the exact count; 0.01 came within half a point of it.
+    Sketches merge map-side, so no (artist, listener) pair is shuffled, and
+    the sketch of an artist with few listeners stays small and exact.
     """
+    sketch = F.hll_sketch_agg("user_id", log2_size)
     return plays_songs.groupBy("artist").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("listeners_estimate"))
+        F.hll_sketch_estimate(sketch).cast("double").alias("listeners_estimate"))

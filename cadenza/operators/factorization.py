@@ -47,8 +47,12 @@ def standin_factors(user_clusters: DataFrame, rated: DataFrame, dims: int = 10
     return users, items
 
 
+#: Ratings that one block of a factor model holds, about.
+RATINGS_PER_BLOCK = 200_000
+
+
 def _fit_one(ratings: DataFrame, cluster_id: int, rows: int, params: dict):
-    blocks = max(1, min(50, rows // 200_000 + 1))
+    blocks = rows // RATINGS_PER_BLOCK + 1
     als = ALS(userCol="user_idx", itemCol="artist_idx", ratingCol="rating",
               implicitPrefs=True, numUserBlocks=blocks, numItemBlocks=blocks,
               coldStartStrategy="drop", **params)
@@ -112,6 +116,20 @@ def top_k_by_dot(queries: DataFrame, targets: DataFrame, k: int) -> DataFrame:
                       "target_id", "score")
 
 
+def unrated_artists_for_users(users: DataFrame, user_factors: DataFrame, item_factors: DataFrame,
+                              rated: DataFrame, k: int = 5) -> DataFrame:
+    """``(user_idx, rank, artist_idx)``: for each of the asked ``users`` the k
+    best artists of its cluster's model that it has no rating for."""
+    asked = user_factors.withColumnRenamed("id", "user_idx").join(users.select("user_idx"), "user_idx", "left_semi")
+    items = item_factors.select("cluster_id", F.col("id").alias("artist_idx"), F.col("features").alias("_tf"))
+    scored = (salted_join(asked, items, ["cluster_id"])
+              .select("user_idx", "artist_idx", dot(F.col("features"), F.col("_tf")).alias("score"))
+              .join(rated.select("user_idx", "artist_idx"), ["user_idx", "artist_idx"], "left_anti"))
+    best = Window.partitionBy("user_idx").orderBy(F.desc("score"), "artist_idx")
+    return (scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("user_idx", "rank", "artist_idx"))
+
+
 def top_artists_for_users(user_factors: DataFrame, item_factors: DataFrame,
                           k: int = 5) -> DataFrame:
     """``(cluster_id, user_idx, rank, artist_idx, score)``: each member's k

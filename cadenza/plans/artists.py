@@ -111,3 +111,13 @@ def _save_centres(s: Stages, centres, name: str, k: int, iters: int) -> DataFram
         F.lit(iters).alias("max_iter"), F.lit(42).alias("seed"))
     saved = write_table(frame.coalesce(1), s.scratch(f"centres-{name}"))
     return saved.select("cluster_id", "center")
+
+
+def segment_size_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members, ratings and distinct artists of every listener segment."""
+    s = Stages(spark, data_dir)
+    members = s.user_clusters.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("members"))
+    # One row per segment and artist first, so a large segment is not one task.
+    per_artist = s.rated.groupBy("cluster_id", "artist_idx").agg(F.count(F.lit(1)).alias("n"))
+    sizes = per_artist.groupBy("cluster_id").agg(F.sum("n").alias("ratings"), F.count(F.lit(1)).alias("artists"))
+    return members.join(sizes, "cluster_id").select("cluster_id", "members", "ratings", "artists")

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,10 +59,10 @@ class Stages:
         return write_table(df, self.scratch(name), partition_by=partition_by)
 
     def keep(self, df: DataFrame) -> DataFrame:
-        """Keep a stage that later stages read more than once, so it is
-        computed once per job.  Blocks spill to disk under memory pressure,
-        and a block lost with its executor is recomputed from its lineage."""
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
+        """Write a stage that later stages read more than once, so it is
+        computed once per job.  Nothing stays cached in the session: the next
+        job reads its inputs anew, and a lost executor loses no stage."""
+        return self.materialize("stage", df)
 
     def scratch(self, purpose: str) -> str:
         return fresh_dir(self.spark, purpose)

@@ -25,6 +25,7 @@ from cadenza.plans.context import (ARTIST_USERS_KMEANS, LYRIC_USERS_KMEANS, SONG
                                    TOP_ARTISTS, TOP_SONGS, TOP_USERS, Stages, write_table)
 from cadenza.plans.payloads import serving_documents
 from cadenza.session import shared_dir
+from cadenza.sources.tables import qualified
 from cadenza.sources import documents
 from cadenza.streaming.serve import ServingModel
 
@@ -44,7 +45,8 @@ def train_als_per_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """One implicit ALS model per listener cluster (stand-in clusters), its
     factors saved partitioned by cluster."""
     s = Stages(spark, data_dir)
-    factors = factorization.train_als_per_cluster(s.rated)
+    rated = s.materialize("ratings", s.rated, partition_by=["cluster_id"])
+    factors = factorization.train_als_per_cluster(rated)
     saved = write_table(factors, s.scratch("als-factors"), partition_by=["cluster_id"])
     return saved.select(F.col("cluster_id").cast("int"), "kind", "id", "features")
 
@@ -94,8 +96,9 @@ def _write_manifest(spark: SparkSession, path: str, tables: dict[str, DataFrame]
 
 
 def bundle_root(spark: SparkSession, data_dir: str) -> str:
-    """The folder holding the bundles of a data folder."""
-    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
+    """The folder holding the bundles of a data folder, whichever way its path
+    is written."""
+    key = hashlib.sha1(qualified(spark, data_dir)[1].encode()).hexdigest()[:16]
     return os.path.join(shared_dir(spark), f"model-bundles-{key}")
 
 

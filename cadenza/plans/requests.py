@@ -7,8 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.operators import catalog, features, recommend, store
-from cadenza.plans.context import Stages, write_table
+from cadenza.operators import catalog, factorization, features, recommend, store
+from cadenza.plans.context import TOP_ARTISTS, Stages, write_table
 
 
 def route_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +56,23 @@ def recommend_existing_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return _existing(Stages(spark, data_dir))[0]
 
 
+def listener_exclusion_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many artists of each existing listener's answer the listener already
+    played, and the answer without any of those."""
+    s = Stages(spark, data_dir)
+    answers = s.keep(_existing(s)[0])
+    known = s.user_artist.select("user_id", "artist", F.lit(1).alias("known"))
+    counts = answers.join(known, ["user_id", "artist"], "left").groupBy("msg_offset", "user_id").agg(
+        F.count(F.lit(1)).cast("int").alias("answered"), F.count("known").cast("int").alias("repeated"))
+    users = answers.select("user_id").distinct().join(s.user_index, "user_id")
+    fresh = factorization.unrated_artists_for_users(users, *s.factors, s.rated, TOP_ARTISTS)
+    lists = (fresh.join(s.artist_index, "artist_idx").join(users, "user_idx").groupBy("user_id")
+             .agg(F.sort_array(F.collect_list(F.struct("rank", "artist"))).alias("ranked")))
+    return counts.join(lists, "user_id", "left").select(
+        "msg_offset", "user_id", "answered", "repeated",
+        F.coalesce(F.col("ranked.artist"), F.array().cast("array<string>")).alias("new_artists"))
+
+
 def _cold_start_answers(s: Stages) -> tuple[DataFrame, DataFrame, DataFrame]:
     accepted, rejects = _seeded(s, "cold_start")
     accepted = s.keep(accepted.join(

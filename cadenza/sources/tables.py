@@ -22,16 +22,33 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def qualified(spark: SparkSession, path: str):
+    """The file system of a path and the path in full, with its scheme."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return system, system.makeQualified(found).toString()
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, full = qualified(spark, path)
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(full)
+    return system.exists(found) and system.getFileStatus(found).isDirectory()
+
+
 def read_table_stream(spark: SparkSession, data_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one input table as a file stream with its explicit schema.
 
-    A file stream watches a folder, so the table's files are selected with a
-    glob filter: ``<name>.parquet`` and any later ``<name>-<part>.parquet``
-    file is picked up as it lands.
+    A table stored as a folder is watched itself.  A table in one file is
+    selected in its data folder by name; later ``<name>-<part>.parquet`` files
+    are picked up as they land.
     """
-    reader = (spark.readStream.schema(TABLE_SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    path = table_path(data_dir, name)
+    if is_folder(spark, path):
+        data_dir = path
+    else:
+        reader = reader.option("pathGlobFilter", f"{name}{{,-*}}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(data_dir)
