@@ -18,6 +18,9 @@ SLICE_BYTES = 1_000_000
 #: Rows of a few numbers or words that may be copied to every executor, at
 #: some 30 bytes each; larger tables join by shuffle.
 BROADCAST_ROWS = 2_000_000
+#: Rows that Spark hands to Python at once.  Documents are long: its own
+#: default of 10,000 would fill tens of megabytes for every task.
+BATCH_ROWS = 500
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -67,7 +70,10 @@ def set_aside(df: DataFrame, names: list[str]) -> DataFrame:
 
 
 def texts(df: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``(doc_id, text)`` alone, with an empty text where it is null."""
+    """``(doc_id, text)`` alone, with an empty text where it is null.
+
+    Also sets the session to hand rows to Python ``BATCH_ROWS`` at a time."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
     return df.select(F.col(id_column).alias("doc_id"),
                      F.coalesce(F.col(text_column), F.lit("")).alias("text"))
 
