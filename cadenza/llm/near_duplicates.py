@@ -9,8 +9,8 @@ One tree over a whole corpus would not fit anywhere.  Texts first meet by
 keys that no linked pair can miss: if all sets are sorted by one order, two
 that overlap enough share a shingle among the first few of both.  The order
 goes by how common a shingle is, so passages that many texts quote come last
-and bring no strangers together.  Texts of similar size that share a key, directly or
-through others, form a block, and each block gets its tree.  Equal sets count as
+and bring no strangers together.  Texts of similar size that share several keys, directly
+or through others, form a block, and each block gets its tree.  Equal sets count as
 one text throughout.
 """
 
@@ -32,6 +32,8 @@ GROUPS, FAN = 16, 32
 #: Shingles a task compares at once; larger blocks are cut into tiles, and
 #: every pair of tiles is compared.
 TILE_SHINGLES = 2_000_000
+#: Keys that a pair has to share, and sets under one key that are still paired.
+SHARED, FEW_SETS = 4, 8
 #: Counters for how common shingles are, whatever the size of the corpus, and
 #: the pieces they are added up in.
 COUNTERS, PIECES = 2 ** 20, 64
@@ -91,11 +93,11 @@ class Similarity:
     most: int = 100
 
     def keys(self, shingles: np.ndarray, sizes: np.ndarray, common: np.ndarray) -> list[np.ndarray]:
-        """The first shingles of every set, rare ones first: one more than can
-        be missing from a linked set."""
+        """The first shingles of every set, rare ones first: ``SHARED`` more than
+        can be missing from a linked set, so that linked sets share as many."""
         owner = np.repeat(np.arange(len(sizes)), sizes)
         order = np.lexsort((shingles, common[_counter(shingles)], owner))
-        first = sizes - (self.least * sizes + self.most - 1) // self.most + 1
+        first = sizes - (self.least * sizes + self.most - 1) // self.most + SHARED
         place = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         keep = place < first[owner]
         ends = np.cumsum(np.bincount(owner[keep], minlength=len(sizes)))
@@ -287,6 +289,31 @@ def _links(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataF
     return spread.groupBy("task").applyInArrow(compare, "a long, b long")
 
 
+def _meetings(classes: DataFrame, similarity: Similarity) -> DataFrame:
+    """``a, b``: sets that may be linked, or lead to one that may.
+
+    Few sets under a key are paired, and pairs count that share ``SHARED``
+    keys, or all they must share if that is less.  Many sets stand in order of
+    size: linked ones are of similar size, and so are all between them, so
+    neighbours alone need linking."""
+    least, most = F.lit(similarity.least), F.lit(similarity.most)
+    by_key = Window.partitionBy("key")
+    met = written(classes.select("signature", "n_shingles", F.explode("keys").alias("key"))
+                  .withColumn("sets", F.count(F.lit(1)).over(by_key)).where("sets > 1"), "shared-keys")
+    order = by_key.orderBy("n_shingles", "signature")
+    many = met.where(F.col("sets") > FEW_SETS).select(
+        F.col("signature").alias("a"), F.lag("signature").over(order).alias("b"),
+        F.lag("n_shingles").over(order).alias("smaller"), F.col("n_shingles").alias("larger"))
+    few = met.where(F.col("sets") <= FEW_SETS)
+    pairs = (few.select("key", F.col("signature").alias("a"), F.col("n_shingles").alias("n_a"))
+             .join(few.select("key", F.col("signature").alias("b"), F.col("n_shingles").alias("n_b")), "key").where("a < b")
+             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"), F.min(F.least("n_a", "n_b")).alias("smaller"),
+                                    F.max(F.greatest("n_a", "n_b")).alias("larger"))
+             .where(F.col("shared") >= F.least(F.lit(SHARED), F.ceil(F.col("larger") * least / most))))
+    similar = F.col("smaller") * most >= F.col("larger") * least
+    return many.where(similar).select("a", "b").unionByName(pairs.where(similar).select("a", "b"))
+
+
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``doc_id, n_shingles, component_id``: the size of every text's set of
     shingles and the smallest id it is linked with, directly or through others.
@@ -298,14 +325,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     filled = described.where("n_shingles > 0")
     classes = written(filled.groupBy("signature", "n_shingles").agg(
         F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys")), "classes")
-    # Linked sets are of similar size, and so are all sets between them when
-    # those with the same key stand in order: neighbours alone need linking.
-    by_key = Window.partitionBy("key").orderBy("n_shingles", "signature")
-    before = classes.select("signature", "n_shingles", F.explode("keys").alias("key")).select(
-        F.col("signature").alias("a"), F.lag("signature").over(by_key).alias("b"),
-        F.lag("n_shingles").over(by_key).alias("smaller"), "n_shingles")
-    blocks = components(before.where(F.col("smaller") * similarity.most >= F.col("n_shingles") * similarity.least)
-                        .select("a", "b")).withColumnsRenamed({"node": "signature", "component": "block"})
+    blocks = components(_meetings(classes, similarity)).withColumnsRenamed({"node": "signature", "component": "block"})
     # What follows reads the texts of documents that met another one.
     members = written(classes.drop("keys").join(blocks, "signature"), "members")
     linked = components(_links(docs, members, similarity)).withColumnRenamed("node", "signature")
