@@ -10,28 +10,30 @@ keys that no linked pair can miss: if all sets are sorted by one order, two
 that overlap enough share a shingle among the first few of both.  The order
 goes by how common a shingle is, so passages that many texts quote come last
 and bring no strangers together.  Texts of similar size that share several keys, directly
-or through others, form a block, and each block gets its tree.  Equal sets count as
-one text throughout.
+or through others, form a block, and each block gets its tree.  The points alone
+rule out most texts of a block; only the texts left are read again for their
+shingles.  Equal sets count as one text throughout.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.llm.components import components
-from cadenza.llm.tables import slices, texts, written
+from cadenza.llm.tables import slices, small, texts, written
 
 #: Dimensions of the points, and entries of a tree node.
-GROUPS, FAN = 16, 32
-#: Shingles a task compares at once; larger blocks are cut into tiles, and
-#: every pair of tiles is compared.
-TILE_SHINGLES = 2_000_000
+GROUPS, FAN = 64, 32
+#: Shingles or points of a block that a task compares at once; larger blocks are
+#: cut into tiles, and every pair of tiles is compared.  Small blocks share
+#: tasks, each with an eighth of that.
+TILE_SHINGLES, TILE_POINTS = 2_000_000, 16_000
 #: Keys that a pair has to share, and sets under one key that are still paired.
 SHARED, FEW_SETS = 4, 8
 #: Counters for how common shingles are, whatever the size of the corpus, and
@@ -111,13 +113,12 @@ def _counter(shingles: np.ndarray) -> np.ndarray:
 class CountTree:
     """A packed R-tree over the group counts of sets; sets can be taken out."""
 
-    def __init__(self, sets: list[np.ndarray], similarity: Similarity):
+    def __init__(self, points: np.ndarray, similarity: Similarity):
         self.similarity = similarity
-        points = np.stack([np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS) for s in sets])
-        self.points, self.sizes = points, np.array([len(s) for s in sets])
-        self.order = np.concatenate(list(self._near(np.arange(len(sets)))))
+        self.points, self.sizes = points, points.sum(axis=1)
+        self.order = np.concatenate(list(self._near(np.arange(len(points)))))
         self.place = np.argsort(self.order)
-        high, small, alive = points[self.order], self.sizes[self.order], np.ones(len(sets), np.int64)
+        high, small, alive = points[self.order], self.sizes[self.order], np.ones(len(points), np.int64)
         self.levels = [(high, small, alive)]
         while len(high) > FAN:
             at = np.arange(0, len(high), FAN)
@@ -159,28 +160,32 @@ class CountTree:
         return self.order[nodes]
 
 
-def link(sets: list[np.ndarray], similarity: Similarity) -> list[int]:
-    """For each set the row of the first set of its component.
+def count_points(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The number of shingles in each group, one row for each set."""
+    place = np.repeat(np.arange(len(sizes)), sizes) * GROUPS + (shingles % np.uint64(GROUPS)).astype(np.int64)
+    return np.bincount(place, minlength=len(sizes) * GROUPS).reshape(-1, GROUPS)
+
+
+def link(points: np.ndarray, similarity: Similarity, sets: list[np.ndarray] | None = None) -> list[int]:
+    """For each set the row of the first set of its component.  Without
+    ``sets``, those count as linked that may be so by their points.
 
     A component grows from one set: whatever the sets found so far are linked
     with leaves the tree and is searched from in turn, so that no pair inside
     a component is compared once both are found."""
-    tree, root = CountTree(sets, similarity), [-1] * len(sets)
-    for seed in range(len(sets)):
+    tree, root = CountTree(points, similarity), [-1] * len(points)
+    for seed in range(len(points)):
         if root[seed] >= 0:
             continue
         root[seed], queue = seed, [seed]
         tree.take_out(np.array([seed]))
         while queue:
             row = queue.pop()
-            near = tree.search(row)
-            if not len(near):
-                continue
-            own, sizes = sets[row], tree.sizes[near]
-            other = np.concatenate([sets[i] for i in near])
-            found = own[np.minimum(np.searchsorted(own, other), len(own) - 1)] == other
-            shared = np.add.reduceat(found.astype(np.int64), np.cumsum(sizes) - sizes)
-            linked = near[similarity.most * shared >= similarity.least * (len(own) + sizes - shared)]
+            linked = tree.search(row)
+            if sets and len(linked):
+                shared = _shared(sets[row], [sets[i] for i in linked])
+                together = tree.sizes[row] + tree.sizes[linked] - shared
+                linked = linked[similarity.most * shared >= similarity.least * together]
             if len(linked):
                 tree.take_out(linked)
                 queue += linked.tolist()
@@ -189,6 +194,13 @@ def link(sets: list[np.ndarray], similarity: Similarity) -> list[int]:
     return root
 
 
+def _shared(own: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """The number of shingles that each of ``others`` shares with ``own``."""
+    sizes, other = np.array([len(s) for s in others]), np.concatenate(others)
+    found = own[np.minimum(np.searchsorted(own, other), len(own) - 1)] == other
+    return np.add.reduceat(found.astype(np.int64), np.cumsum(sizes) - sizes)
+
+
 def _signed(x: np.ndarray) -> np.ndarray:
     return x.view(np.int64)
 
@@ -228,7 +240,7 @@ def _how_common(docs: DataFrame, similarity: Similarity) -> np.ndarray:
 
 
 def _describe(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """``doc_id, n_shingles, signature, keys`` of every text."""
+    """``doc_id, n_shingles, signature, point, keys`` of every text."""
     common = docs.sparkSession.sparkContext.broadcast(_how_common(docs, similarity))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -236,10 +248,11 @@ def _describe(docs: DataFrame, similarity: Similarity) -> DataFrame:
             shingles, sizes = _shingles_of(batch, similarity)
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(sizes), pa.array(_signatures(shingles, sizes)),
+                pa.array([p.tobytes() for p in count_points(shingles, sizes).astype(np.uint32)], pa.binary()),
                 pa.array([_signed(k) for k in similarity.keys(shingles, sizes, common.value)], pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "signature", "keys"])
+                ["doc_id", "n_shingles", "signature", "point", "keys"])
 
-    return texts(docs).mapInArrow(run, "doc_id long, n_shingles long, signature long, keys array<long>")
+    return texts(docs).mapInArrow(run, "doc_id long, n_shingles long, signature long, point binary, keys array<long>")
 
 
 def _signatures(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -249,13 +262,54 @@ def _signatures(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return _signed(_mix(running[ends] - running[ends - sizes] + sizes.astype(np.uint64)))
 
 
+def _tiled(members: DataFrame, weight: Column, room: int) -> tuple[DataFrame, int]:
+    """``members`` with the number of ``tiles`` of their block, so that each
+    holds about ``room`` of ``weight``, and the number of tasks for small blocks."""
+    totals = members.groupBy("block").agg(F.sum(weight).alias("total"))
+    tasks = totals.agg(F.coalesce(F.sum("total"), F.lit(0))).first()[0] * 8 // room + 1
+    return members.join(totals.select("block", (F.floor(F.col("total") / room) + 1).alias("tiles")), "block"), tasks
+
+
+def _compared(rows: DataFrame, tasks: int, roots: Callable[[list[bytes]], list[int]]) -> DataFrame:
+    """``a, b``: signatures of sets and of the first set of their component, by
+    ``roots`` from what the rows of a block have ``held``."""
+    tile = F.pmod("signature", "tiles")
+    pair = F.transform(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1),
+                       lambda other: F.least(tile, other) * F.col("tiles") + F.greatest(tile, other))
+    # Small blocks share tasks; each pair of tiles of a large one has its own.
+    task = F.when(F.col("tiles") == 1, F.pmod(F.xxhash64("block"), F.lit(tasks))).otherwise(F.xxhash64("block", "pair"))
+    spread = rows.withColumn("pair", F.explode(pair)).withColumn("task", task)
+
+    def compare(table: pa.Table) -> pa.Table:
+        blocks, found = {}, []
+        for block, pair, signature, held in zip(*(table[c].to_pylist() for c in ("block", "pair", "signature", "held"))):
+            blocks.setdefault((block, pair), {})[signature] = held
+        for own in blocks.values():
+            names = list(own)
+            found += [(names[i], names[r]) for i, r in enumerate(roots(list(own.values()))) if i != r]
+        a, b = zip(*found) if found else ([], [])
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return spread.select("task", "block", "pair", "signature", "held").groupBy("task").applyInArrow(compare, "a long, b long")
+
+
+def _close(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``members`` that may be linked with another of their block, by the
+    trees over their points."""
+    tiled, tasks = _tiled(members, F.lit(1), TILE_POINTS)
+
+    def roots(points: list[bytes]) -> list[int]:
+        return link(np.frombuffer(b"".join(points), np.uint32).reshape(-1, GROUPS).astype(np.int64), similarity)
+
+    near = _compared(tiled.withColumnRenamed("point", "held"), tasks, roots)
+    return members.drop("point").join(near.select(F.explode(F.array("a", "b")).alias("signature")), "signature", "left_semi")
+
+
 def _links(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
     """``a, b``: signatures of sets and of a set of the same component, from
     the blocks in ``members`` (``doc_id, signature, n_shingles, block``)."""
-    sizes = members.groupBy("block").agg(F.sum("n_shingles").alias("total"))
-    all_shingles = sizes.agg(F.coalesce(F.sum("total"), F.lit(0))).first()[0]
-    tasks = all_shingles // TILE_SHINGLES + 1
-    placed = members.join(sizes.select("block", (F.floor(F.col("total") / TILE_SHINGLES) + 1).alias("tiles")), "block")
+    tiled, tasks = _tiled(members, F.col("n_shingles"), TILE_SHINGLES)
+    placed = written(tiled.drop("n_shingles"), "placed")
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -265,28 +319,15 @@ def _links(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataF
             same = _signatures(shingles, sizes) == batch.column("signature").to_numpy()
             own = pa.array([shingles[a:b].tobytes() for a, b in zip(ends - sizes, ends)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("tiles"), batch.column("signature"), own],
-                                             ["block", "tiles", "signature", "shingles"]).filter(pa.array(same))
+                                             ["block", "tiles", "signature", "held"]).filter(pa.array(same))
 
-    sets = (texts(docs).join(placed, "doc_id").select("text", "block", "tiles", "signature")
-            .mapInArrow(fetch, "block long, tiles long, signature long, shingles binary"))
-    tile = F.pmod("signature", "tiles")
-    pair = F.transform(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1),
-                       lambda other: F.least(tile, other) * F.col("tiles") + F.greatest(tile, other))
-    # Small blocks share tasks; each pair of tiles of a large one has its own.
-    task = F.when(F.col("tiles") == 1, F.pmod(F.xxhash64("block"), F.lit(tasks))).otherwise(F.xxhash64("block", "pair"))
-    spread = sets.withColumn("pair", F.explode(pair)).withColumn("task", task)
-
-    def compare(table: pa.Table) -> pa.Table:
-        rows, found = {}, []
-        for block, pair, signature, shingles in zip(*(table[c].to_pylist() for c in ("block", "pair", "signature", "shingles"))):
-            rows.setdefault((block, pair), {})[signature] = np.frombuffer(shingles, np.uint64)
-        for own in rows.values():
-            names = list(own)
-            found += [(names[i], names[r]) for i, r in enumerate(link(list(own.values()), similarity)) if i != r]
-        a, b = zip(*found) if found else ([], [])
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+    def roots(held: list[bytes]) -> list[int]:
+        sets = [np.frombuffer(h, np.uint64) for h in held]
+        return link(count_points(np.concatenate(sets), np.array([len(s) for s in sets])), similarity, sets)
 
-    return spread.groupBy("task").applyInArrow(compare, "a long, b long")
+    sets = (texts(docs).join(small(placed), "doc_id").select("text", "block", "tiles", "signature")
+            .mapInArrow(fetch, "block long, tiles long, signature long, held binary"))
+    return _compared(sets, tasks, roots)
 
 
 def _meetings(classes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -297,6 +338,7 @@ def _meetings(classes: DataFrame, similarity: Similarity) -> DataFrame:
     size: linked ones are of similar size, and so are all between them, so
     neighbours alone need linking."""
     least, most = F.lit(similarity.least), F.lit(similarity.most)
+    similar = F.col("smaller") * most >= F.col("larger") * least
     by_key = Window.partitionBy("key")
     met = written(classes.select("signature", "n_shingles", F.explode("keys").alias("key"))
                   .withColumn("sets", F.count(F.lit(1)).over(by_key)).where("sets > 1"), "shared-keys")
@@ -307,11 +349,10 @@ def _meetings(classes: DataFrame, similarity: Similarity) -> DataFrame:
     few = met.where(F.col("sets") <= FEW_SETS)
     pairs = (few.select("key", F.col("signature").alias("a"), F.col("n_shingles").alias("n_a"))
              .join(few.select("key", F.col("signature").alias("b"), F.col("n_shingles").alias("n_b")), "key").where("a < b")
-             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"), F.min(F.least("n_a", "n_b")).alias("smaller"),
-                                    F.max(F.greatest("n_a", "n_b")).alias("larger"))
+             .withColumns({"smaller": F.least("n_a", "n_b"), "larger": F.greatest("n_a", "n_b")}).where(similar)
+             .groupBy("a", "b", "larger").agg(F.count(F.lit(1)).alias("shared"))
              .where(F.col("shared") >= F.least(F.lit(SHARED), F.ceil(F.col("larger") * least / most))))
-    similar = F.col("smaller") * most >= F.col("larger") * least
-    return many.where(similar).select("a", "b").unionByName(pairs.where(similar).select("a", "b"))
+    return many.where(similar).select("a", "b").unionByName(pairs.select("a", "b"))
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -324,10 +365,10 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     described = written(_describe(docs, similarity), "shingles")
     filled = described.where("n_shingles > 0")
     classes = written(filled.groupBy("signature", "n_shingles").agg(
-        F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys")), "classes")
+        F.min("doc_id").alias("doc_id"), F.first("point").alias("point"), F.first("keys").alias("keys")), "classes")
     blocks = components(_meetings(classes, similarity)).withColumnsRenamed({"node": "signature", "component": "block"})
-    # What follows reads the texts of documents that met another one.
-    members = written(classes.drop("keys").join(blocks, "signature"), "members")
+    members = written(_close(written(classes.drop("keys").join(blocks, "signature"), "blocks"), similarity), "members")
+    # What follows reads the texts of documents that are close to another one.
     linked = components(_links(docs, members, similarity)).withColumnRenamed("node", "signature")
     named = classes.select("signature", "doc_id").join(linked, "signature", "left").select(
         "signature", "doc_id", F.coalesce("component", "signature").alias("component"))
