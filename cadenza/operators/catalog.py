@@ -78,3 +78,37 @@ def approx_listeners_per_artist(plays_songs: DataFrame, log2_size: int = 14) ->
     sketch = F.hll_sketch_agg("user_id", log2_size)
     return plays_songs.groupBy("artist").agg(
         F.hll_sketch_estimate(sketch).cast("double").alias("listeners_estimate"))
+
+
+def clean_songs(songs: DataFrame) -> DataFrame:
+    """One row per song id, with one spelling per artist.
+
+    Names that differ only in case or surrounding spaces are one artist, named
+    by the spelling with the most songs (ties to the last in order).  A song
+    takes artist and title from its first row by track, artist and title.
+    """
+    songs = songs.withColumn("artist", F.trim("artist")).withColumn("_name", F.lower("artist"))
+    spellings = (songs.groupBy("_name", "artist").agg(F.countDistinct("song_id").alias("songs"))
+                 .groupBy("_name").agg(F.max(F.struct("songs", "artist")).alias("_main")))
+    first = songs.groupBy("song_id").agg(
+        F.min(F.struct("track_id", "artist", "title", "_name")).alias("_first"),
+        F.sort_array(F.collect_set("track_id")).alias("tracks"))
+    return first.withColumn("_name", F.col("_first._name")).join(spellings, "_name").select(
+        "song_id", F.col("_main.artist").alias("artist"), F.col("_first.title").alias("title"), "tracks")
+
+
+def merge_clicks(plays: DataFrame, clicks: DataFrame, songs: DataFrame) -> DataFrame:
+    """Plays and track clicks per listener and song: ``played``, ``clicked``
+    and their sum.  A click counts once for each song listed under its track;
+    copies of a click count once and clicks on unknown tracks not at all."""
+    listed = songs.select("track_id", "song_id").distinct()
+    clicked = (clicks.where(F.col("track_id").isNotNull()).dropDuplicates(["click_id"])
+               .groupBy(F.col("user_name").alias("user_id"), "track_id")
+               .agg(F.count(F.lit(1)).alias("clicked"))
+               .join(listed, "track_id")
+               .select("user_id", "song_id", F.lit(0).cast("long").alias("played"), "clicked"))
+    played = plays.select("user_id", "song_id", F.col("play_count").cast("long").alias("played"),
+                          F.lit(0).cast("long").alias("clicked"))
+    return (played.unionByName(clicked).groupBy("user_id", "song_id")
+            .agg(F.sum("played").alias("played"), F.sum("clicked").alias("clicked"))
+            .withColumn("play_count", F.col("played") + F.col("clicked")))

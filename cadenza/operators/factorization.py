@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -90,30 +92,63 @@ def train_als_per_cluster(rated: DataFrame, params: dict | None = None,
     return out
 
 
+#: Vectors per block; a pair of blocks needs one matrix of this size squared.
+BLOCK_ROWS = 2000
+
+
+def _blocks(vectors: DataFrame, prefix: str) -> DataFrame:
+    """Vectors of one cluster packed into rows of up to ``BLOCK_ROWS``.
+    ``vectors`` is ``(cluster_id, id, features)``."""
+    def pack(batches):
+        for batch in batches:
+            for cluster, rows in batch.groupby("cluster_id"):
+                for start in range(0, len(rows), BLOCK_ROWS):
+                    part = rows.iloc[start:start + BLOCK_ROWS].sort_values("id")
+                    packed = np.stack(part["features"].to_numpy()).astype("<f8")
+                    yield pd.DataFrame({"cluster_id": [cluster], f"{prefix}_ids": [part["id"].to_numpy()],
+                                        f"{prefix}_vectors": [packed.tobytes()]})
+
+    return vectors.select("cluster_id", F.col("id").cast("long").alias("id"), "features").sortWithinPartitions(
+        "cluster_id").mapInPandas(pack, f"cluster_id int, {prefix}_ids array<long>, {prefix}_vectors binary")
+
+
 def top_k_by_dot(queries: DataFrame, targets: DataFrame, k: int) -> DataFrame:
     """For each query row, the k targets of its cluster with the highest dot
     product, ties by target id.  Both inputs are ``(cluster_id, id, features)``;
     the result is ``(cluster_id, query_id, rank, target_id, score)``.
 
-    Exact and without pairing every query with every target: rows with equal
-    vectors score alike, so only distinct query vectors are scored, and only
-    the k lowest ids of each distinct target vector can reach any top k.  The
-    pairing joins on the cluster id, a key with few values, so it broadcasts
-    the candidate side when small and salts the query side otherwise.
+    Exact.  Rows with equal vectors score alike, so one query of each distinct
+    vector is scored, and only the k lowest ids of each distinct target vector
+    can reach any top k.  Blocks of vectors meet, not single ones, and each
+    pair of blocks keeps k targets per query, which are then merged.
     """
-    qv = queries.select("cluster_id", "features").distinct()
+    asked = queries.groupBy("cluster_id", "features").agg(F.min("id").alias("id"))
     by_vec = Window.partitionBy("cluster_id", "features").orderBy("id")
-    cand = (targets.withColumn("_r", F.row_number().over(by_vec)).where(F.col("_r") <= k)
-            .select("cluster_id", F.col("id").alias("target_id"),
-                    F.col("features").alias("_tf")))
-    pairs = salted_join(qv, cand, ["cluster_id"])
-    scored = pairs.withColumn("score", dot(F.col("features"), F.col("_tf")))
-    w = Window.partitionBy("cluster_id", "features").orderBy(F.desc("score"), "target_id")
-    top = (scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-           .select("cluster_id", "features", "rank", "target_id", "score"))
-    out = queries.join(top, ["cluster_id", "features"])
-    return out.select("cluster_id", F.col("id").alias("query_id"), "rank",
-                      "target_id", "score")
+    cand = targets.withColumn("_r", F.row_number().over(by_vec)).where(F.col("_r") <= k)
+
+    def score(batches):
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                q = np.frombuffer(row.query_vectors, "<f8").reshape(len(row.query_ids), -1)
+                t = np.frombuffer(row.target_vectors, "<f8").reshape(len(row.target_ids), -1)
+                scores = np.zeros((len(q), len(t)))
+                # Summed in element order, so equal pairs tie exactly.
+                for i in range(q.shape[1]):
+                    scores += np.outer(q[:, i], t[:, i])
+                best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+                yield pd.DataFrame({
+                    "cluster_id": row.cluster_id, "first_id": np.repeat(row.query_ids, best.shape[1]),
+                    "target_id": np.asarray(row.target_ids)[best].ravel(),
+                    "score": np.take_along_axis(scores, best, axis=1).ravel()})
+
+    pairs = salted_join(_blocks(asked, "query"), _blocks(cand, "target"), ["cluster_id"])
+    scored = pairs.mapInPandas(score, "cluster_id int, first_id long, target_id long, score double")
+    w = Window.partitionBy("cluster_id", "first_id").orderBy(F.desc("score"), "target_id")
+    top = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    alike = queries.join(asked.withColumnRenamed("id", "first_id"), ["cluster_id", "features"])
+    return alike.join(top, ["cluster_id", "first_id"]).select(
+        "cluster_id", F.col("id").alias("query_id"), "rank",
+        F.col("target_id").cast(targets.schema["id"].dataType).alias("target_id"), "score")
 
 
 def unrated_artists_for_users(users: DataFrame, user_factors: DataFrame, item_factors: DataFrame,

@@ -55,8 +55,8 @@ def recommend_existing_users(requests: DataFrame, top_artists_named: DataFrame
     """
     answers = requests.select("msg_offset", "user_id").join(
         top_artists_named, "user_id").select("msg_offset", "user_id", "rank", "artist", "score")
-    has = top_artists_named.select("user_id").distinct()
-    rejects = requests.join(has, "user_id", "left_anti").withColumn(
+    # The few answers tell who has factors; the large table is read once.
+    rejects = requests.join(answers.select("user_id"), "user_id", "left_anti").withColumn(
         "reason", F.lit("no_factors"))
     return answers, rejects
 
@@ -73,7 +73,9 @@ def choose_seed_clusters(requests: DataFrame, artist_index: DataFrame,
     rejects with a reason.
     """
     seeds = requests.select("msg_offset", F.posexplode("items").alias("pos", "artist"))
-    found = seeds.join(artist_index, "artist", "left")
+    # An inner join lets Spark broadcast the few asked names to the large index.
+    known = artist_index.join(seeds.select("artist").distinct(), "artist")
+    found = seeds.join(known, "artist", "left")
     per = found.groupBy("msg_offset").agg(
         F.count(F.lit(1)).alias("n"), F.count("artist_idx").alias("known"),
         *[F.max(F.when(F.col("pos") == i, F.col("artist_idx"))).alias(f"s{i}")

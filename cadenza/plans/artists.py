@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.operators import catalog, clustering
+from cadenza.operators import catalog, clustering, survey
 from cadenza.plans.context import Stages, write_table
 
 
@@ -121,3 +121,24 @@ def segment_size_report(spark: SparkSession, data_dir: str) -> DataFrame:
     per_artist = s.rated.groupBy("cluster_id", "artist_idx").agg(F.count(F.lit(1)).alias("n"))
     sizes = per_artist.groupBy("cluster_id").agg(F.sum("n").alias("ratings"), F.count(F.lit(1)).alias("artists"))
     return members.join(sizes, "cluster_id").select("cluster_id", "members", "ratings", "artists")
+
+
+def clean_song_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog with one row per song and one spelling per artist, written
+    as a table that plays can join without multiplying."""
+    s = Stages(spark, data_dir)
+    return write_table(catalog.clean_songs(s.songs), s.scratch("clean-songs"))
+
+
+def merge_clicks_into_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays plus track clicks per listener and song, written as the next
+    training input.  It is always merged from the raw plays and clicks, so a
+    repeated merge changes nothing."""
+    s = Stages(spark, data_dir)
+    return write_table(catalog.merge_clicks(s.plays, s.table("track_clicks"), s.songs),
+                       s.scratch("merged-plays"))
+
+
+def choose_survey_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 14 artists to show in the new-listener survey."""
+    return survey.choose_survey_artists(Stages(spark, data_dir).user_artist.select("user_id", "artist"))

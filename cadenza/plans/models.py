@@ -88,7 +88,7 @@ def _fit_lyrics_side(s: Stages, path: str) -> dict[str, DataFrame]:
 MANIFEST_SCHEMA = "params string, components array<string>, created long, path string"
 
 
-def _write_manifest(spark: SparkSession, path: str, tables: dict[str, DataFrame]) -> None:
+def write_manifest(spark: SparkSession, path: str, tables: dict[str, DataFrame]) -> None:
     row = (json.dumps(BUNDLE_PARAMS, sort_keys=True), sorted(tables),
            int(time.time() * 1000), path)
     spark.createDataFrame([row], MANIFEST_SCHEMA).coalesce(1).write.json(
@@ -106,7 +106,7 @@ def train_bundle(s: Stages, root: str) -> tuple[dict[str, DataFrame], str]:
     """Fit everything into a new bundle folder under ``root``."""
     path = os.path.join(root, f"bundle-{uuid.uuid4().hex[:12]}")
     tables = {**_fit_artist_side(s, path), **_fit_lyrics_side(s, path)}
-    _write_manifest(s.spark, path, tables)
+    write_manifest(s.spark, path, tables)
     return tables, path
 
 
@@ -145,7 +145,7 @@ def train_artist_models(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Stages(spark, data_dir)
     path = s.scratch("artist-bundle")
     tables = _fit_artist_side(s, path)
-    _write_manifest(spark, path, tables)
+    write_manifest(spark, path, tables)
     return tables["user_clusters"].select("user_id", F.col("user_idx").cast("int"),
                                           F.col("cluster_id").cast("int"))
 
@@ -156,7 +156,7 @@ def train_lyrics_models(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Stages(spark, data_dir)
     path = s.scratch("lyrics-bundle")
     tables = _fit_lyrics_side(s, path)
-    _write_manifest(spark, path, tables)
+    write_manifest(spark, path, tables)
     return tables["song_clusters"].select("track_id", "features", "cluster_id")
 
 
@@ -172,9 +172,9 @@ def serving_model(s: Stages, tables: dict[str, DataFrame]) -> ServingModel:
     """Serving tables of a fitted bundle: top-k tables from the fitted
     factors, centres and ranked tracks from the fitted segmentations."""
     users, items = factorization.factor_tables(tables["factors"])
-    top_artists = s.materialize("fitted-top-artists", factorization.top_artists_for_users(
+    top_artists = s.keep(factorization.top_artists_for_users(
         users, items, TOP_ARTISTS))
-    top_users = s.materialize("fitted-top-users", factorization.top_users_for_artists(
+    top_users = s.keep(factorization.top_users_for_artists(
         users, items, TOP_USERS))
     indexes = tables["indexes"]
     user_index = indexes.where(F.col("kind") == "user").select(
@@ -183,28 +183,28 @@ def serving_model(s: Stages, tables: dict[str, DataFrame]) -> ServingModel:
         F.col("key").alias("artist"), F.col("idx").cast("int").alias("artist_idx"))
     named = (top_artists.join(user_index, "user_idx")
              .join(artist_index, "artist_idx")
-             .select("user_id", "rank", "artist", "score"))
-    expansions = s.materialize("fitted-expansions", recommend.expand_seed_artists(
-        top_users, top_artists, artist_index))
-    ranked = s.materialize("fitted-ranked-songs", recommend.farthest_songs_per_cluster(
-        tables["song_clusters"], TOP_SONGS))
+             .select("user_id", "cluster_id", "rank", "artist", "score"))
     return ServingModel(
-        top_artists=s.materialize("fitted-top-artists-named", named),
-        expansions=expansions, artist_index=artist_index,
+        top_artists=named,
+        expansions=recommend.expand_seed_artists(top_users, top_artists, artist_index),
+        artist_index=artist_index,
         user_centres=clustering.centres_from_frame(tables["artist_centroids"]),
         kept_words=s.kept_top2,
         song_centres=clustering.centres_from_frame(tables["song_centroids"]),
-        ranked_songs=ranked)
+        ranked_songs=recommend.farthest_songs_per_cluster(tables["song_clusters"], TOP_SONGS),
+        user_clusters=tables["user_clusters"].select("user_id", "cluster_id"))
 
 
 def bootstrap_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw files to a serving stream: ingest, load or fit the model
     bundle, publish the serving documents, then answer the request log with
     the fitted models.  Returns the answers."""
+    from cadenza.plans.serving import saved_model
     from cadenza.plans.streams import serve_requests
     s = Stages(spark, data_dir)
-    tables, _, _ = load_or_train(spark, data_dir)
+    tables, _, path = load_or_train(spark, data_dir)
+    model = saved_model(spark, os.path.join(path, "serving"), lambda: serving_model(s, tables))
     documents.publish_documents(serving_documents(s), s.scratch("serving-documents"))
-    base = serve_requests(spark, data_dir, serving_model(s, tables), s.scratch("bootstrap-serve"))
+    base = serve_requests(spark, data_dir, model, s.scratch("bootstrap-serve"))
     return spark.read.parquet(os.path.join(base, "answers")).select(
         "msg_offset", "request_id", "user_id", "kind", "rank", "item", "score")

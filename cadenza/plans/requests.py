@@ -81,6 +81,13 @@ def _cold_start_answers(s: Stages) -> tuple[DataFrame, DataFrame, DataFrame]:
     return accepted, answers, rejects
 
 
+def cold_start_clusters(s: Stages) -> DataFrame:
+    """The cluster store's rows of every accepted new-listener survey."""
+    accepted = _cold_start_answers(s)[0]
+    return store.cluster_rows(cold_start=accepted.select(
+        "user_id", "cluster_id", F.unix_micros("logged_at").alias("version"), "msg_offset"))
+
+
 def recommend_cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer new-listener surveys and store each listener's chosen cluster."""
     s = Stages(spark, data_dir)
@@ -128,10 +135,7 @@ def store_user_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     path = s.scratch("user-cluster-store")
     store.store_user_clusters(store.cluster_rows(trained=s.user_clusters), path,
                               store.TRAINED_BATCH)
-    accepted, _, _ = _cold_start_answers(s)
-    cold = store.cluster_rows(cold_start=accepted.select(
-        "user_id", "cluster_id", F.unix_micros("logged_at").alias("version"), "msg_offset"))
-    store.store_user_clusters(cold, path, "cold-start")
+    store.store_user_clusters(cold_start_clusters(s), path, "cold-start")
     return store.current_user_clusters(spark.read.parquet(path))
 
 

@@ -6,7 +6,7 @@ stream form drops redelivered messages with bounded state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.functions.text import SEP
@@ -70,26 +70,49 @@ def route_requests(parsed: DataFrame) -> DataFrame:
         F.when(kind.isNull(), F.lit("unknown_topic")).alias("reject_reason"))
 
 
-def read_kafka_requests(spark, bootstrap_servers: str, topics: list[str],
-                        starting_offsets: str = "latest"):
-    """The request topics of a Kafka cluster as a stream with the columns of
-    the request log: the record key is the user, the value the items, the
-    ``request_id`` header the client request id.  Needs the Kafka connector
-    on the classpath."""
-    raw = (spark.readStream.format("kafka")
-           .option("kafka.bootstrap.servers", bootstrap_servers)
-           .option("subscribe", ",".join(topics))
-           .option("startingOffsets", starting_offsets)
-           .option("includeHeaders", "true").load())
+#: Offsets restart in every topic and partition, so a message id packs all
+#: three; it allows this many partitions and 2^48 records in each.
+MAX_PARTITIONS = 8192
+
+
+def message_id(topic: Column, partition: Column, offset: Column) -> Column:
+    """One id per record, rising with the offset."""
+    place = F.when(partition < MAX_PARTITIONS, partition).otherwise(
+        F.raise_error(F.lit(f"more than {MAX_PARTITIONS} partitions")))
+    number = F.array_position(F.array(*map(F.lit, TOPIC_KINDS)), topic) - 1
+    return (offset.cast("long") * MAX_PARTITIONS + place) * len(TOPIC_KINDS) + number
+
+
+def record_position(msg_id: Column) -> tuple[Column, Column]:
+    """``partition`` and ``offset`` of a message id."""
+    both = F.shiftright(msg_id, 2)
+    return ((both % MAX_PARTITIONS).cast("int").alias("partition"),
+            F.shiftright(both, 13).alias("offset"))
+
+
+def requests_from_records(records: DataFrame) -> DataFrame:
+    """Broker records of the request topics with the columns of the request
+    log: the record key is the user, the value the items, the ``request_id``
+    header the client request id."""
     header = F.filter("headers", lambda h: h["key"] == "request_id")
-    return raw.select(
-        F.col("offset").alias("msg_offset"), "topic",
+    return records.where(F.col("topic").isin(*TOPIC_KINDS)).select(
+        message_id(F.col("topic"), F.col("partition"), F.col("offset")).alias("msg_offset"), "topic",
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("msg_value"),
         F.get(header, 0)["value"].cast("string").alias("request_id"),
         F.col("timestamp").alias("sent_at"), F.col("timestamp").alias("logged_at"))
 
 
+def read_kafka_records(spark, bootstrap_servers: str, starting_offsets: str = "latest") -> DataFrame:
+    """The request topics of a Kafka cluster as one stream of records.  Needs
+    the Kafka connector on the classpath."""
+    return (spark.readStream.format("kafka")
+            .option("kafka.bootstrap.servers", bootstrap_servers)
+            .option("subscribe", ",".join(TOPIC_KINDS))
+            .option("startingOffsets", starting_offsets)
+            .option("includeHeaders", "true").load())
+
+
 def kafka_response_records(responses):
     """Response rows as Kafka records: key = user, value = items, the
     request id as a header; write them with ``format('kafka')``, which is
