@@ -94,6 +94,10 @@ def train_als_per_cluster(rated: DataFrame, params: dict | None = None,
 
 #: Vectors per block; a pair of blocks needs one matrix of this size squared.
 BLOCK_ROWS = 2000
+#: Most blocks to broadcast: about 35 MB with ten factors.  More blocks are
+#: copied into a few salts each instead.
+BROADCAST_BLOCKS = 200
+BLOCK_SALTS = 16
 
 
 def _blocks(vectors: DataFrame, prefix: str) -> DataFrame:
@@ -141,7 +145,8 @@ def top_k_by_dot(queries: DataFrame, targets: DataFrame, k: int) -> DataFrame:
                     "target_id": np.asarray(row.target_ids)[best].ravel(),
                     "score": np.take_along_axis(scores, best, axis=1).ravel()})
 
-    pairs = salted_join(_blocks(asked, "query"), _blocks(cand, "target"), ["cluster_id"])
+    pairs = salted_join(_blocks(asked, "query"), _blocks(cand, "target"), ["cluster_id"],
+                        buckets=BLOCK_SALTS, max_rows=BROADCAST_BLOCKS)
     scored = pairs.mapInPandas(score, "cluster_id int, first_id long, target_id long, score double")
     w = Window.partitionBy("cluster_id", "first_id").orderBy(F.desc("score"), "target_id")
     top = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

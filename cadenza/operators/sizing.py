@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Largest row count a side may have to be broadcast.  Broadcast sides are
-#: collected on the driver and copied to every executor, so the bound is on
-#: rows of a few narrow columns.
-BROADCAST_MAX_ROWS = 2_000_000
+#: collected on the driver and copied to every executor.  Rows hold a few
+#: narrow columns or one short vector, at most about 200 bytes: 40 MB in all.
+BROADCAST_MAX_ROWS = 200_000
 
 #: Number of salt buckets a hot key is spread over when the small side of a
 #: join is too large to broadcast.
@@ -48,8 +48,6 @@ def salted_join(big: DataFrame, small: DataFrame, on: list[str],
 HOT_KEY_SHARE = 0.01
 #: Fraction of the big side sampled to find hot keys.
 HOT_KEY_SAMPLE = 0.01
-#: At most this many hot keys are split off (1 / HOT_KEY_SHARE bounds it).
-MAX_HOT_KEYS = 1000
 #: Fewest sampled rows a key needs to count as hot.
 MIN_HOT_SAMPLE = 20
 
@@ -66,8 +64,7 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE,
     counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     # A floor on sampled rows keeps sampling noise on small inputs from
     # marking ordinary keys hot.
-    rows = counts.where(F.col("_n") >= max(MIN_HOT_SAMPLE, share * n)).limit(
-        MAX_HOT_KEYS).collect()
+    rows = counts.where(F.col("_n") >= max(MIN_HOT_SAMPLE, share * n)).collect()
     return [r[key] for r in rows]
 
 
