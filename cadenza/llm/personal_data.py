@@ -92,10 +92,14 @@ def entities(text) -> F.Column:
 def revealing_words(docs: DataFrame) -> DataFrame:
     """``entity, word, strength`` for words that reveal an entity, from a
     table of ``text_key, text, spans`` with one row per document."""
-    around = lambda s: F.concat_ws(
-        " ", F.regexp_replace(F.substring(F.col("text"), F.greatest(s["start"] - CONTEXT, F.lit(0)) + 1,
-                                          F.least(s["start"], F.lit(CONTEXT))), r"^\p{L}+", ""),
-        F.regexp_replace(F.substring(F.col("text"), s["end"] + 1, F.lit(CONTEXT)), r"\p{L}+$", ""))
+    # One character more tells whether the window cuts a word; only such a word is left out.
+    before = lambda s: F.when(s["start"] > CONTEXT, F.regexp_replace(
+        F.substring(F.col("text"), s["start"] - CONTEXT, F.lit(CONTEXT + 1)), r"^\p{L}+", "")).otherwise(
+        F.substring(F.col("text"), F.lit(1), s["start"]))
+    after = lambda s: F.when(F.length("text") > s["end"] + CONTEXT, F.regexp_replace(
+        F.substring(F.col("text"), s["end"] + 1, F.lit(CONTEXT + 1)), r"\p{L}+$", "")).otherwise(
+        F.substring(F.col("text"), s["end"] + 1, F.lit(CONTEXT)))
+    around = lambda s: F.concat_ws(" ", before(s), after(s))
     contexts = docs.where(F.size("spans") > 0).select("text_key", F.explode(F.transform("spans", lambda s: F.struct(
         F.lower(s["value"]).alias("entity"),
         F.array_distinct(F.regexp_extract_all(F.lower(around(s)), F.lit(r"\p{L}{3,}"), F.lit(0))).alias("words")))).alias("c"))

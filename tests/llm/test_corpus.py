@@ -93,6 +93,14 @@ def test_personal_data_and_a_name_that_reveals_it(spark):
     assert clean[90] == "[CARD] and 300.1.1.1, [PHONE]" and clean[91] is None and clean[7] == rows[7][1]
 
 
+@pytest.mark.parametrize("form", ["Zoltan wrote from z@mail.example {}", "{} z@mail.example, Zoltan"])
+def test_a_name_at_either_end_of_a_text_reveals_an_address(spark, form):
+    # Made-up people and addresses.
+    rows = [(i, form.format(words(i, 30))) for i in range(5)] + [(i, words(i, 40)) for i in range(5, 40)]
+    clean = personal_data.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id < 5").collect()
+    assert len(clean) == 5 and not any("Zoltan" in r["text"] for r in clean)
+
+
 def test_rules_match_hosts_paths_and_words(spark):
     urls = ["http://a.b.net/x", "http://xnet/x", "HTTP://Net/", "https://c.org/free-casino/1", "no url", None, "http://b.net/ok/1"]
     rules = url_filter.rule_table(spark, [("net/", "block"), ("b.net/ok", "allow"), ("^casino^", "block"), ("*zz*", "block")])
