@@ -1,11 +1,11 @@
 """Finding and removing personal data, and the words that give it away.
 
 Patterns find e-mail and network addresses, card and phone numbers: the
-protected entities.  A word that stands next to an entity in several texts,
-and hardly anywhere else in the corpus, reveals it even after the entity is
-gone.  How strongly is the pointwise mutual information of word and entity as
-a share of the entity's own information: 1 if every document with the word
-has the entity beside it, 0 if they are independent.  In documents with that
+protected entities.  A word that shares several texts with an entity, at any
+distance, and is hardly anywhere else in the corpus reveals it even after the
+entity is gone.  How strongly is the pointwise mutual information of word and
+entity as a share of the entity's own information: 1 if every document with
+the word has the entity too, 0 if they are independent.  In documents with that
 entity, such words are removed, or generalised when they reveal less.
 
 Everything runs as Spark expressions.  Places count code points from 0, ends
@@ -31,9 +31,7 @@ PATTERNS = {
     # \+[0-9][ ().0-9-]+[0-9]
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-#: Characters beside an entity in which words count as its neighbours.
-CONTEXT = 60
-#: Different texts in which a word must stand beside an entity.
+#: Different texts that must hold both a word and an entity.
 SUPPORT = 3
 #: Shares of an entity's information from which a word is generalised, removed.
 GENERALISE, REMOVE = 0.8, 0.95
@@ -89,35 +87,40 @@ def entities(text) -> F.Column:
     return F.concat(*map(of, PATTERNS))
 
 
+def _words(text) -> F.Column:
+    """The distinct words of a text outside its addresses; the other entities
+    hold no letters."""
+    rest = F.when(F.contains(text, F.lit("@")), F.regexp_replace(text, PATTERNS["email"], " ")).otherwise(text)
+    return F.array_distinct(F.regexp_extract_all(F.lower(rest), F.lit(r"\p{L}+"), F.lit(0)))
+
+
 def revealing_words(docs: DataFrame) -> DataFrame:
     """``entity, word, strength`` for words that reveal an entity, from a
     table of ``text_key, text, spans`` with one row per document."""
-    # One character more tells whether the window cuts a word; only such a word is left out.
-    before = lambda s: F.when(s["start"] > CONTEXT, F.regexp_replace(
-        F.substring(F.col("text"), s["start"] - CONTEXT, F.lit(CONTEXT + 1)), r"^\p{L}+", "")).otherwise(
-        F.substring(F.col("text"), F.lit(1), s["start"]))
-    after = lambda s: F.when(F.length("text") > s["end"] + CONTEXT, F.regexp_replace(
-        F.substring(F.col("text"), s["end"] + 1, F.lit(CONTEXT + 1)), r"\p{L}+$", "")).otherwise(
-        F.substring(F.col("text"), s["end"] + 1, F.lit(CONTEXT)))
-    around = lambda s: F.concat_ws(" ", before(s), after(s))
-    contexts = docs.where(F.size("spans") > 0).select("text_key", F.explode(F.transform("spans", lambda s: F.struct(
-        F.lower(s["value"]).alias("entity"),
-        F.array_distinct(F.regexp_extract_all(F.lower(around(s)), F.lit(r"\p{L}{3,}"), F.lit(0))).alias("words")))).alias("c"))
-    # One row for each text: copies of a text prove nothing new.
-    contexts = written(contexts.select("text_key", "c.entity", "c.words").distinct(), "entity-contexts")
-    per_entity = contexts.groupBy("entity").agg(F.count_distinct("text_key").alias("n_entity"))
-    beside = (contexts.select("text_key", "entity", F.explode("words").alias("word")).distinct()
-              .groupBy("entity", "word").agg(F.count(F.lit(1)).alias("n_both")).where(F.col("n_both") >= SUPPORT))
-    beside = written(beside.join(per_entity, "entity"), "entity-neighbours")
-    candidates = written(beside.select("word").distinct(), "entity-words")
-    # Word counts come from all texts of the corpus.
-    words = docs.select("text_key", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word"))
-    n_word = (words.join(small(candidates), "word").distinct()
-              .groupBy("word").agg(F.count(F.lit(1)).alias("n_word")))
-    total = docs.select("text_key").distinct().count()
-    information = F.log2(F.lit(float(total)) / F.col("n_entity"))
-    shared = F.log2(F.col("n_both") * float(total) / (F.col("n_entity") * F.col("n_word")))
-    return (beside.join(n_word, "word").withColumn("strength", F.when(information > 0, shared / information))
+    # Copies of a text prove nothing new: together they count as one.
+    copies = written(docs.groupBy("text_key").agg(F.count(F.lit(1)).alias("copies")), "text-copies")
+    total = float(copies.count())
+    copied = small(copies.where(F.col("copies") > 1))
+    n_word = (docs.join(copied, "text_key", "left")
+              .select((1 / F.coalesce("copies", F.lit(1))).alias("part"), F.explode(_words(F.col("text"))).alias("word"))
+              .groupBy("word").agg(F.round(F.sum("part")).alias("n_word")).where(F.col("n_word") >= SUPPORT))
+
+    holders = written(docs.where(F.size("spans") > 0).select("text_key", F.explode(F.transform(
+        "spans", lambda s: F.lower(s["value"]))).alias("entity")).distinct(), "entity-texts")
+    per_entity = holders.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity")).where(F.col("n_entity") >= SUPPORT)
+    holders = written(holders.join(per_entity, "entity"), "repeated-entities")
+    words = (docs.join(small(holders.select("text_key")), "text_key", "left_semi")
+             .select("text_key", F.explode(_words(F.col("text"))).alias("word")).distinct())
+
+    def strength(n_both) -> F.Column:
+        information = F.log2(total / F.col("n_entity"))
+        return F.when(information > 0, F.log2(n_both * total / (F.col("n_entity") * F.col("n_word"))) / information)
+
+    # Words too common to reveal an entity, were they in all of its texts, go before pairs are counted.
+    most = F.least("n_entity", "n_word")
+    return (words.join(n_word, "word").join(holders, "text_key").where(strength(most) >= GENERALISE)
+            .groupBy("entity", "word", "n_entity", "n_word").agg(F.count(F.lit(1)).alias("n_both"))
+            .where(F.col("n_both") >= SUPPORT).withColumn("strength", strength(F.col("n_both")))
             .where(F.col("strength") >= GENERALISE).select("entity", "word", "strength"))
 
 

@@ -101,6 +101,15 @@ def test_a_name_at_either_end_of_a_text_reveals_an_address(spark, form):
     assert len(clean) == 5 and not any("Zoltan" in r["text"] for r in clean)
 
 
+def test_short_names_far_from_an_address_reveal_it(spark):
+    # Made-up people and addresses.
+    rows = [(i, f"Dear Li, dear 王伟, {words(i, 60)} z@mail.example") for i in range(5)]
+    rows += [(i, f"dear {words(i, 60)}") for i in range(5, 40)]
+    clean = {r["doc_id"]: r["text"] for r in personal_data.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert not any("Li" in clean[i] or "王伟" in clean[i] for i in range(5))
+    assert clean[0].startswith("Dear ") and clean[0].endswith(f"{words(0, 60)} [EMAIL]") and clean[7] == rows[7][1]
+
+
 def test_rules_match_hosts_paths_and_words(spark):
     urls = ["http://a.b.net/x", "http://xnet/x", "HTTP://Net/", "https://c.org/free-casino/1", "no url", None, "http://b.net/ok/1"]
     rules = url_filter.rule_table(spark, [("net/", "block"), ("b.net/ok", "allow"), ("^casino^", "block"), ("*zz*", "block")])
