@@ -195,15 +195,22 @@ def serving_model(s: Stages, tables: dict[str, DataFrame]) -> ServingModel:
         user_clusters=tables["user_clusters"].select("user_id", "cluster_id"))
 
 
+def fitted_model(s: Stages) -> ServingModel:
+    """The serving model of the saved or newly fitted bundle.  Its tables are
+    saved inside the bundle and reused until the inputs change."""
+    from cadenza.plans.serving import input_state, saved_model
+    tables, _, path = load_or_train(s.spark, s.data_dir)
+    root = os.path.join(path, f"serving-{input_state(s.spark, s.data_dir)}")
+    return saved_model(s.spark, root, lambda: serving_model(s, tables))
+
+
 def bootstrap_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw files to a serving stream: ingest, load or fit the model
     bundle, publish the serving documents, then answer the request log with
     the fitted models.  Returns the answers."""
-    from cadenza.plans.serving import saved_model
     from cadenza.plans.streams import serve_requests
     s = Stages(spark, data_dir)
-    tables, _, path = load_or_train(spark, data_dir)
-    model = saved_model(spark, os.path.join(path, "serving"), lambda: serving_model(s, tables))
+    model = fitted_model(s)
     documents.publish_documents(serving_documents(s), s.scratch("serving-documents"))
     base = serve_requests(spark, data_dir, model, s.scratch("bootstrap-serve"))
     return spark.read.parquet(os.path.join(base, "answers")).select(

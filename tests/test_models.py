@@ -2,12 +2,15 @@
 
 import math
 import os
+import shutil
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from cadenza.functions.vectors import dot
 from cadenza.operators import clustering, factorization
-from cadenza.plans import models
+from cadenza.plans import models, serving
+from cadenza.plans.context import Stages
 
 
 def test_als_per_cluster_ranks_planted_taste_first(spark):
@@ -56,9 +59,20 @@ def test_bundle_is_reused_and_refitted_without_manifest(spark, tmp_path):
     assert again["user_clusters"].count() == clusters.count()
 
 
+def test_served_words_follow_new_lyrics(spark, sf0001, tmp_path):
+    for name in serving.INPUTS:
+        shutil.copy(os.path.join(sf0001, f"{name}.parquet"), tmp_path)
+    before = models.fitted_model(Stages(spark, str(tmp_path))).kept_words
+    lyrics = pd.read_parquet(tmp_path / "lyrics_lines.parquet")
+    track = before.first().track_id
+    line = next(x for x in lyrics["line"].dropna() if x.startswith(f"{track},"))
+    added = pd.DataFrame({"line": [line.replace(track, "TRNEW0000000000001", 1)]})
+    pd.concat([lyrics, added]).to_parquet(tmp_path / "lyrics_lines.parquet")
+    after = models.fitted_model(Stages(spark, str(tmp_path))).kept_words
+    assert after.where("track_id = 'TRNEW0000000000001'").count() == after.where(F.col("track_id") == track).count() > 0
+
 
 def test_segmentations_are_fixed_points(spark):
-    from cadenza.plans.context import Stages
     s = Stages(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
     for vectors, k, max_iter, dim in ((s.song_vectors, 28, 30, 6),
                                       (s.user_lyric_vectors, 8, 20, 9),
