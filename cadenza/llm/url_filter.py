@@ -6,8 +6,9 @@ match it, and only those run their regular expressions.
 
 Two forms of pattern exist.  ``example.net/en/`` (no star or caret) names a
 site: that host and its subdomains, with paths that start with ``/en/``.
-Anything else is matched anywhere in host and path: ``*`` stands for any text
-and ``^`` for a character that is no letter or digit, or an end."""
+Anything else is matched anywhere in host and path, in upper or lower case:
+``*`` stands for any text and ``^`` for a character that is no letter or
+digit, or an end."""
 
 from __future__ import annotations
 
@@ -48,7 +49,7 @@ def compile_rule(pattern: str) -> tuple[str, list[str], bool]:
         return rf"^(?:[^/]*\.)?{re.escape(host)}{re.escape(slash + path)}", words, True
     parts = re.split(r"([*^])", pattern)
     regex = "".join({"*": "(?s:.*)", "^": r"(?:^|$|[^A-Za-z0-9])"}.get(p, re.escape(p)) for p in parts)
-    return regex, re.findall(r"(?<=\^)[a-z0-9]+(?=\^)", pattern), False
+    return "(?i)" + regex, re.findall(r"(?<=\^)[a-z0-9]+(?=\^)", pattern), False
 
 
 def rule_table(spark: SparkSession, rules: list[tuple[str, str]]) -> DataFrame:

@@ -118,6 +118,13 @@ def test_rules_match_hosts_paths_and_words(spark):
         (urls[0], "net/"), (urls[2], "net/"), (urls[3], "^casino^"), (urls[6], "b.net/ok")}
 
 
+def test_only_site_rules_heed_the_case_of_a_path(spark):
+    urls = ["https://x.example.com/Casino/1", "https://x.example.com/aZZ", "http://b.net/ok/1", "http://b.net/OK/1"]
+    rules = url_filter.rule_table(spark, [("^casino^", "block"), ("*zz*", "block"), ("b.net/ok", "allow")])
+    found = url_filter.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules).collect()
+    assert {(r["url"], r["rule"]) for r in found} == {(urls[0], "^casino^"), (urls[1], "*zz*"), (urls[2], "b.net/ok")}
+
+
 def test_toxicity_is_learned_from_whole_texts():
     # Made-up insults with endings of their own.
     harsh = [f"{words(i, 60 + i % 90)} grobi{'aeiou'[i % 5]}n {words(i + 999, 20)}" for i in range(120)]
