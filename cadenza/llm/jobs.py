@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm import (byte_pairs, decontamination, near_duplicates, personal_data, sharding, token_files, toxicity,
-                         url_filter, vector_search)
-from cadenza.llm.tables import read
+from cadenza.llm import (byte_pairs, decontamination, near_duplicates, personal_data, secret_scan, sharding, token_files,
+                         toxicity, url_filter, vector_search, whitening)
+from cadenza.llm.tables import numbers, read, written
 from cadenza.session import fresh_dir
 
 #: Sites whose pages are always kept or dropped.
@@ -16,6 +16,9 @@ SITE_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/
 #: Score from which a document counts as toxic.
 TOXIC = 0.7
 
+WHITENED = ("vec_id long, component int, n long, deviation long, whitened double, explained double, "
+            "identity_error double")
+
 
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five vectors with the largest inner products for every fiftieth vector."""
@@ -106,3 +109,27 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     similarity = near_duplicates.Similarity(words=3, least=90)
     return near_duplicates.near_duplicate_groups(read(spark, data_dir, "documents"), similarity)
+
+
+def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number, digest and places of the secrets in every document."""
+    return secret_scan.describe(secret_scan.find_secrets(read(spark, data_dir, "documents")))
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str, components: int = 8) -> DataFrame:
+    """The first whitened components of every embedding, one row for each, with
+    the share of variance that each explains and how far all are from being
+    uncorrelated.  ``deviation`` is null where it exceeds 64 bits."""
+    vectors = whitening.usable(read(spark, data_dir, "embeddings").withColumnRenamed("embedding", "vector"))
+    vectors = written(vectors.select("vec_id", F.transform(
+        "vector", lambda x: F.floor(1024 * x.cast("double")).cast("long") + 100_000).alias("vector")), "embeddings")
+    model = whitening.fit(vectors, components)
+    if model is None:
+        return spark.createDataFrame([], WHITENED)
+    rows = written(whitening.whiten(vectors, model), "whitened")
+    apart = F.zip_with("vector", numbers(model.sums), lambda x, total: model.n * x - total)
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, x: F.try_add(total, F.try_multiply(x, x)))
+    explained = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances])
+    return rows.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("at")).alias("explained"), F.lit(whitening.identity_error(rows, model.n)).alias("identity_error"))
