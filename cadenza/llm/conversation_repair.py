@@ -24,7 +24,7 @@ from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.llm.tables import small, written
@@ -137,15 +137,13 @@ LAST_SIGN = r"([^\x20\x09-\x0D])[\x20\x09-\x0D]*+\z"
 UNNUMBERED = -2 ** 63
 
 
-def _judged(turns: DataFrame) -> tuple[DataFrame, int]:
+def _judged(turns: DataFrame) -> DataFrame:
     """Equal rows of a turn once, with their number ``times`` and the ``fault``
-    of the first of them; ``prefix`` orders texts without holding them whole.
-    Also gives the bytes of all texts."""
+    of the first of them; ``prefix`` orders texts without holding them whole."""
     rows = turns.select("conv_id", F.col("turn").cast("long").alias("turn"), F.coalesce("role", F.lit("")).alias("role"),
                         F.coalesce("text", F.lit("")).alias("text"))
     place, line = F.coalesce("turn", F.lit(UNNUMBERED)), F.md5(F.concat_ws(":", "role", "text"))
-    size = Observation()
-    lines = (rows.observe(size, F.sum(F.octet_length("text")).alias("bytes")).groupBy("conv_id", line.alias("line"))
+    lines = (rows.groupBy("conv_id", line.alias("line"))
              .agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").drop("last"))
     again = small(written(lines, "repeated-lines"))
     last = F.regexp_extract("text", LAST_SIGN, 1)
@@ -155,7 +153,7 @@ def _judged(turns: DataFrame) -> tuple[DataFrame, int]:
     same = rows["conv_id"].eqNullSafe(again["conv_id"]) & (rows["line"] == again["line"])
     return rows.join(again, same, "left").select(
         rows["conv_id"], "turn", "role", "text", "times", fault.alias("fault"),
-        F.substring("text", 1, 32).alias("prefix")), size.get["bytes"] or 0
+        F.substring("text", 1, 32).alias("prefix"))
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, list[dict]]]:
@@ -272,10 +270,10 @@ def repair(turns: DataFrame) -> DataFrame:
     Rows go by ``turn``, nulls first; rows of the same turn by role and text.
     Null roles and texts count as empty; rows without a conversation id make up
     one conversation; other columns take no part."""
-    rows, size = _judged(turns)
+    size = turns.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // PART_BYTES))
     # Both passes must see the same partitions, also after an executor is lost.
-    ordered = (rows.repartitionByRange(parts, "conv_id", "turn", "role", "prefix")
+    ordered = (_judged(turns).repartitionByRange(parts, "conv_id", "turn", "role", "prefix")
                .sortWithinPartitions("conv_id", "turn", "role", "text").drop("prefix")
                .withColumn("part", F.spark_partition_id()).checkpoint())
     spanning = _ends(ordered)
