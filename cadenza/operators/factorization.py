@@ -15,8 +15,9 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadenza.functions.vectors import dot
-from cadenza.operators.sizing import salted_join
+from cadenza.operators.sizing import rebatch, salted_join
+from cadenza.session import fresh_dir
+from cadenza.sources.tables import write_table
 
 #: Implicit ALS settings of the per-segment models.
 ALS_PARAMS = {"rank": 10, "maxIter": 5, "regParam": 0.01, "alpha": 1.0, "seed": 42}
@@ -49,8 +50,10 @@ def standin_factors(user_clusters: DataFrame, rated: DataFrame, dims: int = 10
     return users, items
 
 
-#: Ratings that one block of a factor model holds, about.
-RATINGS_PER_BLOCK = 200_000
+#: Ratings that one block of a factor model holds, about.  Each task of a fit
+#: keeps something for every pair of blocks, so blocks must be few: a billion
+#: ratings make 200.
+RATINGS_PER_BLOCK = 5_000_000
 
 
 def _fit_one(ratings: DataFrame, cluster_id: int, rows: int, params: dict):
@@ -102,33 +105,30 @@ BLOCK_SALTS = 16
 
 def _blocks(vectors: DataFrame, prefix: str) -> DataFrame:
     """Vectors of one cluster packed into rows of up to ``BLOCK_ROWS``.
-    ``vectors`` is ``(cluster_id, id, features)``."""
+    ``vectors`` is ``(cluster_id, id, features)``; ``known``, if there, is an
+    array for each of them and packed end to end."""
+    known = "known" in vectors.columns
+
     def pack(batches):
-        for batch in batches:
+        for batch in rebatch(batches, BLOCK_ROWS):
             for cluster, rows in batch.groupby("cluster_id"):
-                for start in range(0, len(rows), BLOCK_ROWS):
-                    part = rows.iloc[start:start + BLOCK_ROWS].sort_values("id")
-                    packed = np.stack(part["features"].to_numpy()).astype("<f8")
-                    yield pd.DataFrame({"cluster_id": [cluster], f"{prefix}_ids": [part["id"].to_numpy()],
-                                        f"{prefix}_vectors": [packed.tobytes()]})
+                rows = rows.sort_values("id")
+                row = {"cluster_id": [cluster], f"{prefix}_ids": [rows["id"].to_numpy()],
+                       f"{prefix}_vectors": [np.stack(rows["features"].to_numpy()).astype("<f8").tobytes()]}
+                if known:
+                    row |= {"known": [np.concatenate(rows["known"].to_numpy())], "n_known": [rows["known"].map(len).to_numpy()]}
+                yield pd.DataFrame(row)
 
-    return vectors.select("cluster_id", F.col("id").cast("long").alias("id"), "features").sortWithinPartitions(
-        "cluster_id").mapInPandas(pack, f"cluster_id int, {prefix}_ids array<long>, {prefix}_vectors binary")
+    columns = ["cluster_id", F.col("id").cast("long").alias("id"), "features", *(["known"] if known else [])]
+    return vectors.select(*columns).sortWithinPartitions("cluster_id").mapInPandas(
+        pack, f"cluster_id int, {prefix}_ids array<long>, {prefix}_vectors binary"
+        + (", known array<long>, n_known array<long>" if known else ""))
 
 
-def top_k_by_dot(queries: DataFrame, targets: DataFrame, k: int) -> DataFrame:
-    """For each query row, the k targets of its cluster with the highest dot
-    product, ties by target id.  Both inputs are ``(cluster_id, id, features)``;
-    the result is ``(cluster_id, query_id, rank, target_id, score)``.
-
-    Exact.  Rows with equal vectors score alike, so one query of each distinct
-    vector is scored, and only the k lowest ids of each distinct target vector
-    can reach any top k.  Blocks of vectors meet, not single ones, and each
-    pair of blocks keeps k targets per query, which are then merged.
-    """
-    asked = queries.groupBy("cluster_id", "features").agg(F.min("id").alias("id"))
-    by_vec = Window.partitionBy("cluster_id", "features").orderBy("id")
-    cand = targets.withColumn("_r", F.row_number().over(by_vec)).where(F.col("_r") <= k)
+def _best_of_blocks(asked: DataFrame, among: DataFrame, k: int) -> DataFrame:
+    """``(cluster_id, first_id, rank, target_id, score)``: the k best targets of
+    each asked vector, those it knows left out."""
+    known = "known" in asked.columns
 
     def score(batches):
         for batch in batches:
@@ -139,35 +139,60 @@ def top_k_by_dot(queries: DataFrame, targets: DataFrame, k: int) -> DataFrame:
                 # Summed in element order, so equal pairs tie exactly.
                 for i in range(q.shape[1]):
                     scores += np.outer(q[:, i], t[:, i])
+                if known:
+                    at = np.minimum(np.searchsorted(row.target_ids, row.known), len(t) - 1)
+                    here = np.asarray(row.target_ids)[at] == row.known
+                    scores[np.repeat(np.arange(len(q)), row.n_known)[here], at[here]] = -np.inf
                 best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-                yield pd.DataFrame({
+                found = pd.DataFrame({
                     "cluster_id": row.cluster_id, "first_id": np.repeat(row.query_ids, best.shape[1]),
                     "target_id": np.asarray(row.target_ids)[best].ravel(),
                     "score": np.take_along_axis(scores, best, axis=1).ravel()})
+                yield found[np.isfinite(found["score"])]
 
-    pairs = salted_join(_blocks(asked, "query"), _blocks(cand, "target"), ["cluster_id"],
-                        buckets=BLOCK_SALTS, max_rows=BROADCAST_BLOCKS)
+    # Written once, as the join counts the blocks before it reads them.
+    targets = write_table(_blocks(among, "target"), fresh_dir(among.sparkSession, "factor-blocks"))
+    pairs = salted_join(_blocks(asked, "query"), targets, ["cluster_id"], buckets=BLOCK_SALTS, max_rows=BROADCAST_BLOCKS)
     scored = pairs.mapInPandas(score, "cluster_id int, first_id long, target_id long, score double")
     w = Window.partitionBy("cluster_id", "first_id").orderBy(F.desc("score"), "target_id")
-    top = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+
+
+def top_k_by_dot(queries: DataFrame, targets: DataFrame, k: int) -> DataFrame:
+    """For each query row, the k targets of its cluster with the highest dot
+    product, ties by target id.  Both inputs are ``(cluster_id, id, features)``;
+    the result is ``(cluster_id, query_id, rank, target_id, score)``.
+
+    Exact.  Rows with equal vectors score alike, so one query of each distinct
+    vector is scored, and only the k lowest ids of each distinct target vector
+    can reach any top k.  Blocks of vectors meet, not single ones, and each
+    pair of blocks keeps k targets per query, which are then merged.
+    """
+    asked = queries.groupBy("cluster_id", "features").agg(F.min("id").alias("id"))
+    by_vec = Window.partitionBy("cluster_id", "features").orderBy("id")
+    top = _best_of_blocks(asked, targets.withColumn("_r", F.row_number().over(by_vec)).where(F.col("_r") <= k), k)
     alike = queries.join(asked.withColumnRenamed("id", "first_id"), ["cluster_id", "features"])
     return alike.join(top, ["cluster_id", "first_id"]).select(
         "cluster_id", F.col("id").alias("query_id"), "rank",
         F.col("target_id").cast(targets.schema["id"].dataType).alias("target_id"), "score")
 
 
-def unrated_artists_for_users(users: DataFrame, user_factors: DataFrame, item_factors: DataFrame,
-                              rated: DataFrame, k: int = 5) -> DataFrame:
-    """``(user_idx, rank, artist_idx)``: for each of the asked ``users`` the k
-    best artists of its cluster's model that it has no rating for."""
-    asked = user_factors.withColumnRenamed("id", "user_idx").join(users.select("user_idx"), "user_idx", "left_semi")
-    items = item_factors.select("cluster_id", F.col("id").alias("artist_idx"), F.col("features").alias("_tf"))
-    scored = (salted_join(asked, items, ["cluster_id"])
-              .select("user_idx", "artist_idx", dot(F.col("features"), F.col("_tf")).alias("score"))
-              .join(rated.select("user_idx", "artist_idx"), ["user_idx", "artist_idx"], "left_anti"))
-    best = Window.partitionBy("user_idx").orderBy(F.desc("score"), "artist_idx")
-    return (scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-            .select("user_idx", "rank", "artist_idx"))
+def new_artists_for_users(user_factors: DataFrame, item_factors: DataFrame, rated: DataFrame,
+                          k: int = 5) -> DataFrame:
+    """``(cluster_id, user_idx, rank, artist_idx, score)``: each listener's k
+    best artists in its cluster's model without those it has a row for in
+    ``rated``, ``(user_idx, artist_idx)``.
+
+    A block of listeners carries the ids of the artists they know, at most one
+    for each listener and artist, and leaves them out while it scores; no row is
+    made for the rest."""
+    known = rated.groupBy(F.col("user_idx").alias("id")).agg(
+        F.collect_set(F.col("artist_idx").cast("long")).alias("known"))
+    asked = user_factors.join(known, "id", "left").withColumn(
+        "known", F.coalesce("known", F.array().cast("array<long>")))
+    return _best_of_blocks(asked, item_factors, k).select(
+        "cluster_id", F.col("first_id").cast("int").alias("user_idx"), "rank",
+        F.col("target_id").cast("int").alias("artist_idx"), "score")
 
 
 def top_artists_for_users(user_factors: DataFrame, item_factors: DataFrame,

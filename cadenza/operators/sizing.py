@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,3 +91,17 @@ def skew_aware_join(big: DataFrame, small: DataFrame, key: str) -> DataFrame:
     hot_part = big.where(is_hot).join(F.broadcast(hot_small), key)
     cold_part = big.where(~is_hot).join(small.where(~is_hot), key)
     return hot_part.unionByName(cold_part)
+
+
+def rebatch(batches: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]:
+    """The rows of a task in batches of ``rows``, whatever number Spark hands
+    over at once."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        while sum(map(len, held)) >= rows:
+            every = pd.concat(held, ignore_index=True)
+            yield every.iloc[:rows]
+            held = [every.iloc[rows:]]
+    if sum(map(len, held)):
+        yield pd.concat(held, ignore_index=True)

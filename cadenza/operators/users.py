@@ -23,11 +23,3 @@ def register_new_users(signups: DataFrame, existing_ids: DataFrame
         "signup_id", "user_name", "signed_up_at", "source",
         F.lit("name_taken").alias("reason"))
     return accepted, rejected
-
-
-def merge_users(accepted: DataFrame, users: DataFrame | None) -> DataFrame:
-    """Rows of ``accepted`` whose name is not yet in ``users``: the rows an
-    insert-if-absent merge appends."""
-    if users is None:
-        return accepted
-    return accepted.join(users.select("user_name"), "user_name", "left_anti")

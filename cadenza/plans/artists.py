@@ -6,9 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.operators import catalog, clustering, survey
+from cadenza.operators import catalog, clustering, factorization, playlists, survey
 from cadenza.plans.context import Stages, write_table
 
+#: Songs in a discovery playlist.
+PLAYLIST_SONGS = 10
+
 
 def plays_with_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each play with the artist, track and title of its song."""
@@ -142,3 +145,13 @@ def merge_clicks_into_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 def choose_survey_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 14 artists to show in the new-listener survey."""
     return survey.choose_survey_artists(Stages(spark, data_dir).user_artist.select("user_id", "artist"))
+
+
+def build_discovery_playlists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every clustered listener ten songs by the best artists they have
+    never played, written for serving."""
+    s = Stages(spark, data_dir)
+    fresh = factorization.new_artists_for_users(*s.factors, s.rated, PLAYLIST_SONGS)
+    named = fresh.join(s.user_index, "user_idx").join(s.artist_index, "artist_idx").select("user_id", "rank", "artist")
+    songs = playlists.signature_songs(s.plays_with_songs, s.songs)
+    return write_table(playlists.discovery_playlists(named, songs), s.scratch("playlists"))

@@ -16,7 +16,7 @@ from cadenza.operators import catalog, clustering, factorization, features, inde
 from cadenza.operators import recommend
 from cadenza.session import fresh_dir
 from cadenza.sources import lines
-from cadenza.sources.tables import read_table
+from cadenza.sources.tables import read_table, write_table
 from cadenza.streaming import requests as rq
 
 #: k-means settings of the three segmentations (k, iterations).
@@ -29,18 +29,6 @@ TOP_USERS = 5
 TOP_SONGS = 10
 
 
-def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
-                partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet to a new folder and return the table read
-    back, which also cuts the lineage of everything computed before it.
-    An existing folder is an error, never silently replaced."""
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 class Stages:
     """All stages of the recommender over the tables in ``data_dir``."""
 

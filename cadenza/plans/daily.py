@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from cadenza.operators import store, users
 from cadenza.plans.context import Stages
-from cadenza.plans.requests import cold_start_clusters
+from cadenza.plans.requests import CLUSTER_INPUTS, cold_start_clusters
+from cadenza.session import shared_dir
+from cadenza.sources.tables import files_state
 
 DAY_MICROS = 86_400_000_000
 USERS_SCHEMA = "user_name string, signup_id long, signed_up_at timestamp, source string, day date"
@@ -65,7 +67,9 @@ def run_daily_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply every day of sign-ups and surveys in turn to the stored tables
     and report the state after each."""
     s = Stages(spark, data_dir)
-    base = s.scratch("daily-updates")
+    # Later runs over the same inputs find these tables again.
+    state = files_state(spark, data_dir, (*CLUSTER_INPUTS, "signups"))[0]
+    base = os.path.join(shared_dir(spark), f"daily-updates-{state}")
     users_path, clusters_path = os.path.join(base, "users"), os.path.join(base, "user_clusters")
     signups = s.keep(s.table("signups").withColumn("day", utc_day(F.col("signed_up_at"))))
     surveyed = s.keep(cold_start_clusters(s).withColumn(
@@ -73,7 +77,7 @@ def run_daily_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     known = s.keep(s.plays.select("user_id").distinct())
     days = s.keep(signups.select("day").union(
         s.table("request_messages").select(utc_day(F.col("logged_at")))).distinct())
-    spark.createDataFrame([], USERS_SCHEMA).write.partitionBy("day").parquet(users_path)
+    spark.createDataFrame([], USERS_SCHEMA).write.mode("ignore").partitionBy("day").parquet(users_path)
     store.store_user_clusters(store.cluster_rows(trained=s.user_clusters), clusters_path,
                               store.TRAINED_BATCH)
     for row in days.orderBy("day").collect():

@@ -23,10 +23,9 @@ from pyspark.sql.utils import AnalysisException
 from cadenza.operators import clustering, factorization, recommend
 from cadenza.plans.context import (ARTIST_USERS_KMEANS, LYRIC_USERS_KMEANS, SONGS_KMEANS,
                                    TOP_ARTISTS, TOP_SONGS, TOP_USERS, Stages, write_table)
-from cadenza.plans.payloads import serving_documents
+from cadenza.plans.payloads import publish_serving_documents
 from cadenza.session import shared_dir
 from cadenza.sources.tables import qualified
-from cadenza.sources import documents
 from cadenza.streaming.serve import ServingModel
 
 #: Everything that decides a bundle's contents; a change forces a refit.
@@ -211,7 +210,7 @@ def bootstrap_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
     from cadenza.plans.streams import serve_requests
     s = Stages(spark, data_dir)
     model = fitted_model(s)
-    documents.publish_documents(serving_documents(s), s.scratch("serving-documents"))
+    publish_serving_documents(spark, data_dir)
     base = serve_requests(spark, data_dir, model, s.scratch("bootstrap-serve"))
     return spark.read.parquet(os.path.join(base, "answers")).select(
         "msg_offset", "request_id", "user_id", "kind", "rank", "item", "score")

@@ -3,12 +3,19 @@ recommendation answers, the cluster store and the rejects report."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.operators import catalog, factorization, features, recommend, store
-from cadenza.plans.context import TOP_ARTISTS, Stages, write_table
+from cadenza.plans.context import ARTIST_USERS_KMEANS, TOP_ARTISTS, Stages, write_table
+from cadenza.sources.stored import StoredTable, lasting_table
+from cadenza.sources.tables import files_state
+
+#: The stored listener clusters, their batch from surveys, and what they come from.
+CLUSTERS, COLD_START = "user-clusters", "cold-start"
+CLUSTER_INPUTS = ("play_lines", "catalog_lines", "request_messages")
 
 
 def route_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,20 +28,31 @@ def route_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return routed.select("msg_offset", "kind", "user_id", "items", "reject_reason")
 
 
+def _stored_by_key(s: Stages, name: str, key: str, inputs: tuple[str, ...],
+                   build: Callable[[], DataFrame]) -> StoredTable:
+    """The stored table ``name``, built anew only when its inputs changed."""
+    table, (state, size) = lasting_table(s.spark, s.data_dir, name), files_state(s.spark, s.data_dir, inputs)
+    if table.source("all") != state:
+        table.put_by_key(build(), key, state, size)
+    return table
+
+
 def lookup_user_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The artist library of each listener sending an existing-user request."""
+    """The stored artist library of each listener sending an existing-user
+    request."""
     s = Stages(spark, data_dir)
-    library = catalog.user_artist_library(s.eligible)
-    return s.requests_of("existing").select("msg_offset", "user_id").join(
-        library, "user_id").select("msg_offset", "user_id", "artists")
+    table = _stored_by_key(s, "listener-libraries", "user_id", ("play_lines", "catalog_lines"),
+                           lambda: catalog.user_artist_library(s.eligible))
+    return table.look_up(s.requests_of("existing").select("msg_offset", "user_id"), "user_id").select(
+        "msg_offset", "user_id", "artists")
 
 
 def lookup_artist_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The song list of the artist named first in each similar-artist request."""
     s = Stages(spark, data_dir)
-    songs = catalog.artist_song_catalog(s.songs)
+    table = _stored_by_key(s, "artist-songs", "artist", ("catalog_lines",), lambda: catalog.artist_song_catalog(s.songs))
     asked = s.requests_of("similar").select("msg_offset", F.get("items", 0).alias("artist"))
-    return asked.join(songs, "artist").select(
+    return table.look_up(asked, "artist").select(
         "msg_offset", "artist", F.posexplode("songs").alias("pos", "song")).select(
         "msg_offset", "artist", (F.col("pos") + 1).cast("int").alias("position"),
         "song.track_id", "song.song_id", "song.title")
@@ -65,7 +83,10 @@ def listener_exclusion_report(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = answers.join(known, ["user_id", "artist"], "left").groupBy("msg_offset", "user_id").agg(
         F.count(F.lit(1)).cast("int").alias("answered"), F.count("known").cast("int").alias("repeated"))
     users = answers.select("user_id").distinct().join(s.user_index, "user_id")
-    fresh = factorization.unrated_artists_for_users(users, *s.factors, s.rated, TOP_ARTISTS)
+    factors, items = s.factors
+    asked = factors.join(users.select(F.col("user_idx").alias("id")), "id", "left_semi")
+    rated = s.rated.join(users.select("user_idx"), "user_idx", "left_semi")
+    fresh = factorization.new_artists_for_users(asked, items, rated, TOP_ARTISTS)
     lists = (fresh.join(s.artist_index, "artist_idx").join(users, "user_idx").groupBy("user_id")
              .agg(F.sort_array(F.collect_list(F.struct("rank", "artist"))).alias("ranked")))
     return counts.join(lists, "user_id", "left").select(
@@ -83,18 +104,24 @@ def _cold_start_answers(s: Stages) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 def cold_start_clusters(s: Stages) -> DataFrame:
     """The cluster store's rows of every accepted new-listener survey."""
-    accepted = _cold_start_answers(s)[0]
+    return _survey_rows(_cold_start_answers(s)[0])
+
+
+def _survey_rows(accepted: DataFrame) -> DataFrame:
     return store.cluster_rows(cold_start=accepted.select(
         "user_id", "cluster_id", F.unix_micros("logged_at").alias("version"), "msg_offset"))
 
 
+def _clusters_state(s: Stages) -> str:
+    """What decides the stored clusters: centres and input files."""
+    return f"{ARTIST_USERS_KMEANS} {files_state(s.spark, s.data_dir, CLUSTER_INPUTS)[0]}"
+
+
 def recommend_cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer new-listener surveys and store each listener's chosen cluster."""
     s = Stages(spark, data_dir)
     accepted, answers, _ = _cold_start_answers(s)
-    rows = store.cluster_rows(cold_start=accepted.select(
-        "user_id", "cluster_id", F.unix_micros("logged_at").alias("version"), "msg_offset"))
-    store.store_user_clusters(rows, s.scratch("user-cluster-store"), "cold-start")
+    lasting_table(spark, data_dir, CLUSTERS).put(_survey_rows(accepted), COLD_START, _clusters_state(s))
     return answers
 
 
@@ -129,14 +156,15 @@ def recommend_songs_by_lyrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_user_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert trained and cold-start assignments and return each listener's
-    current cluster.  Each write batch overwrites only its own partition, so
-    storing the same batch twice changes nothing."""
+    current cluster.  Each batch replaces only itself, and one that the table
+    holds from the same inputs is left as it is."""
     s = Stages(spark, data_dir)
-    path = s.scratch("user-cluster-store")
-    store.store_user_clusters(store.cluster_rows(trained=s.user_clusters), path,
-                              store.TRAINED_BATCH)
-    store.store_user_clusters(cold_start_clusters(s), path, "cold-start")
-    return store.current_user_clusters(spark.read.parquet(path))
+    table, state = lasting_table(spark, data_dir, CLUSTERS), _clusters_state(s)
+    for batch, rows in ((store.TRAINED_BATCH, lambda: store.cluster_rows(trained=s.user_clusters)),
+                        (COLD_START, lambda: cold_start_clusters(s))):
+        if table.source(batch) != state:
+            table.put(rows(), batch, state)
+    return store.current_user_clusters(table.read())
 
 
 def lookup_user_cluster(spark: SparkSession, data_dir: str) -> DataFrame:

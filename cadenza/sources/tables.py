@@ -1,10 +1,13 @@
-"""Reading the input tables of a data folder, as batch or as a stream."""
+"""Reading the input tables of a data folder, as batch or as a stream, and
+writing the tables that later steps read."""
 
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cadenza.schemas import TABLE_SCHEMAS
 
@@ -29,12 +32,34 @@ def qualified(spark: SparkSession, path: str):
     return system, system.makeQualified(found).toString()
 
 
+def files_state(spark: SparkSession, data_dir: str, names: Sequence[str]) -> tuple[str, int]:
+    """A digest of the files behind some input tables, by path, size and time of
+    change, and their bytes.  The files are listed, not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(
+        [table_path(data_dir, name) for name in names]).select("path", "modificationTime", "length")
+    row = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64("path", "modificationTime", "length")
+                                             .cast("decimal(20,0)")), F.sum("length")).first()
+    return f"{row[0]}-{row[1]}", row[2] or 0
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     system, full = qualified(spark, path)
     found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(full)
     return system.exists(found) and system.getFileStatus(found).isDirectory()
 
 
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
+                partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder and return the table read
+    back, which also cuts the lineage of everything computed before it.
+    An existing folder is an error, never silently replaced."""
+    writer = df.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def read_table_stream(spark: SparkSession, data_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one input table as a file stream with its explicit schema.

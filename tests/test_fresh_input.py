@@ -9,7 +9,7 @@ from cadenza.sources.tables import read_table, read_table_stream
 
 def test_second_call_sees_changed_input(spark, sf0001, tmp_path):
     for name in ("catalog_lines", "play_lines"):
-        shutil.copy(os.path.join(sf0001, f"{name}.parquet"), tmp_path)
+        shutil.copyfile(os.path.join(sf0001, f"{name}.parquet"), tmp_path / f"{name}.parquet")
     plays = spark.read.parquet(os.path.join(sf0001, "play_lines.parquet"))
     before = artists.user_artist_plays(spark, str(tmp_path)).count()
     kept = ingest.ingest_play_counts(spark, str(tmp_path)).count()
@@ -26,7 +26,7 @@ def test_no_table_stays_cached(spark, sf0001):
 
 def test_stream_reads_a_table_stored_as_a_folder(spark, sf0001, tmp_path):
     read_table(spark, sf0001, "request_messages").repartition(3).write.parquet(str(tmp_path / "request_messages.parquet"))
-    shutil.copy(os.path.join(sf0001, "track_clicks.parquet"), tmp_path / "request_messages_old.parquet")
+    shutil.copyfile(os.path.join(sf0001, "track_clicks.parquet"), tmp_path / "request_messages_old.parquet")
     got = read_table_stream(spark, str(tmp_path), "request_messages")
     query = got.writeStream.format("memory").queryName("folder_rows").trigger(availableNow=True).start()
     query.awaitTermination()

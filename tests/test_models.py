@@ -61,7 +61,7 @@ def test_bundle_is_reused_and_refitted_without_manifest(spark, tmp_path):
 
 def test_served_words_follow_new_lyrics(spark, sf0001, tmp_path):
     for name in serving.INPUTS:
-        shutil.copy(os.path.join(sf0001, f"{name}.parquet"), tmp_path)
+        shutil.copyfile(os.path.join(sf0001, f"{name}.parquet"), tmp_path / f"{name}.parquet")
     before = models.fitted_model(Stages(spark, str(tmp_path))).kept_words
     lyrics = pd.read_parquet(tmp_path / "lyrics_lines.parquet")
     track = before.first().track_id

@@ -50,7 +50,7 @@ def test_survey_artists_equal_brute_force(spark):
 
 def test_saved_answers_are_reused_until_the_input_changes(spark, sf0001, tmp_path, monkeypatch):
     for name in serving.INPUTS:
-        shutil.copy(os.path.join(sf0001, f"{name}.parquet"), tmp_path)
+        shutil.copyfile(os.path.join(sf0001, f"{name}.parquet"), tmp_path / f"{name}.parquet")
     first = serving.prepare_serving_bundle(spark, str(tmp_path)).count()
     with monkeypatch.context() as m:
         m.setattr(serving, "Stages", None)  # Nothing may be built again.
