@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadenza.llm.tables import written
+
 #: Vectors in a shard, about; queries in a block, about; vectors in a leaf.
 SHARD_ROWS = 8192
 BLOCK_ROWS = 4096
@@ -125,7 +127,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
         return left.groupBy(*key).cogroup(right.groupBy(*key)).applyInArrow(one, FOUND)
 
     lowest = F.lit(-2 ** 63).cast("long")
-    near = search(True, asked.withColumn("floor", lowest)).persist()
+    near = written(search(True, asked.withColumn("floor", lowest)), "near-vectors")
     # The k-th score found at home is what any other shard has to reach.
     kth = near.groupBy("query_id").agg(F.when(F.count(F.lit(1)) == k, F.min("score")).alias("floor"))
     far = search(False, asked.join(kth, "query_id", "left").withColumn("floor", F.coalesce("floor", lowest)))
