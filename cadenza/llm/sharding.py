@@ -17,7 +17,7 @@ from cadenza.llm.tables import numbers, set_aside
 SLOTS = 16_384
 #: Bytes a record takes besides its text.
 RECORD_OVERHEAD = 8
-#: Text bytes that one file of a shard aims at.
+#: Text bytes that one file of a shard aims at, and about what a task sorts.
 FILE_BYTES = 32_000_000
 
 
@@ -101,35 +101,65 @@ def load_map(spark: SparkSession, path: str, version: int | None = None) -> np.n
     return np.array([r[0] for r in rows], np.int64)
 
 
+def _piece_rows(docs: DataFrame, pieces: np.ndarray, rows: np.ndarray, id_column: str, text_column: str) -> np.ndarray:
+    """Rows of every piece of every slot; only slots in several pieces are
+    counted again, so the driver gets one number for each of their files."""
+    found = np.repeat(np.where(pieces == 1, rows, 0), pieces)
+    split = np.flatnonzero(pieces > 1)
+    if len(split):
+        slot = slot_of(F.col(id_column), F.col(text_column), len(pieces))
+        table = docs.withColumn("_slot", slot).where(F.col("_slot").isin(split.tolist())).withColumn(
+            "_piece", _piece(F.col("_slot"), pieces, id_column, text_column))
+        for r in table.groupBy("_piece").agg(F.count(F.lit(1)).alias("n")).collect():
+            found[r["_piece"]] = r["n"]
+    return found
+
+
+def _piece(slot, pieces: np.ndarray, id_column: str, text_column: str) -> F.Column:
+    """The piece of a record's slot, counted over all slots."""
+    first, own = numbers(np.cumsum(pieces) - pieces), numbers(pieces)
+    key = F.xxhash64(F.lit("piece"), id_column, text_column)
+    return (F.get(first, slot) + F.pmod(key, F.get(own, slot))).cast("int")
+
+
 def write_shards(docs: DataFrame, slot_map: np.ndarray, rows: np.ndarray, size: np.ndarray,
-                 path: str, id_column: str = "doc_id", text_column: str = "text") -> None:
-    """Write the records to one folder per shard, in files of bounded size.
+                 path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Write the records to one folder per shard, in files of bounded size, and
+    return them as written.
 
     Added columns: ``virtual_slot``, ``position`` (the record's place in its
-    shard, gapless from 0: by slot, then id) and the folder column ``shard``;
+    shard, gapless from 0: by slot, then id; a slot larger than a file is dealt
+    out to several, one after the other) and the folder column ``shard``;
     input columns of these names are kept as ``<name>_in``.  ``rows`` and
     ``size`` are the slots' loads from :func:`slot_loads`."""
-    first, file = np.zeros(len(slot_map), np.int64), np.zeros(len(slot_map), np.int64)
+    pieces = np.maximum(1, -(-size // FILE_BYTES))
+    held = _piece_rows(docs, pieces, rows, id_column, text_column)
+    shard_of, bytes_of = np.repeat(slot_map, pieces), np.repeat(size // pieces, pieces)
+    first, file = np.zeros(len(held), np.int64), np.zeros(len(held), np.int64)
     files = 0
     for shard in np.unique(slot_map):
-        own = np.flatnonzero(slot_map == shard)
-        first[own] = np.cumsum(rows[own]) - rows[own]
-        number = (np.cumsum(size[own]) - size[own]) // FILE_BYTES
+        own = np.flatnonzero(shard_of == shard)
+        first[own] = np.cumsum(held[own]) - held[own]
+        number = (np.cumsum(bytes_of[own]) - bytes_of[own]) // FILE_BYTES
         file[own] = files + number
         files += int(number.max()) + 1
     spark = docs.sparkSession
-    # One row per slot: a fixed size, safe to copy to every executor.
+    # One row per slot and further file: safe to copy to every executor.
     places = spark.range(1).select(F.posexplode(F.arrays_zip(
-        numbers(slot_map).alias("shard"), numbers(file).alias("file"),
-        numbers(first).alias("first"))).alias("_slot", "_place"))
+        numbers(shard_of).alias("shard"), numbers(file).alias("file"),
+        numbers(first).alias("first"))).alias("_at", "_place"))
     docs = set_aside(docs, ["virtual_slot", "position", "shard"])
-    order = Window.partitionBy("shard", "_file", "virtual_slot").orderBy(
+    order = Window.partitionBy("shard", "_file", "_piece").orderBy(
         F.col(id_column), F.xxhash64(F.col(text_column)))
-    placed = (docs.withColumn("virtual_slot", slot_of(F.col(id_column), F.col(text_column), len(slot_map)))
-              .join(F.broadcast(places), F.col("virtual_slot") == F.col("_slot"))
+    slot = slot_of(F.col(id_column), F.col(text_column), len(slot_map))
+    # Without larger slots, a slot is its own piece.
+    piece = _piece(F.col("virtual_slot"), pieces, id_column, text_column) if len(held) > len(slot_map) else F.col("virtual_slot")
+    placed = (docs.withColumn("virtual_slot", slot).withColumn("_piece", piece)
+              .join(F.broadcast(places), F.col("_piece") == F.col("_at"))
               .withColumns({"shard": F.col("_place.shard").cast("int"), "_file": F.col("_place.file"),
-                            "_first": F.col("_place.first")}).drop("_slot", "_place")
-              .repartition(files, "_file")
+                            "_first": F.col("_place.first")}).drop("_at", "_place")
+              .repartition(max(files, 1), "_file")
               .withColumn("position", F.col("_first") + F.row_number().over(order) - 1)
-              .drop("_first", "_file"))
+              .drop("_first", "_file", "_piece"))
     placed.write.partitionBy("shard").parquet(path)
+    return spark.read.schema(placed.schema).parquet(path)
