@@ -72,6 +72,11 @@ class BytePairs:
         self.words = _Memory(lambda word: np.array(self.merge(word.encode()), "<u4").tobytes())
         self.spaced = _Memory(lambda piece: self._pieces(" " + piece))
 
+    def forget(self) -> None:
+        """Free the memory of words, which an idle worker would keep."""
+        self.words.clear()
+        self.spaced.clear()
+
     def merge(self, word: bytes) -> list[int]:
         """The ids of one word."""
         symbols = [self.of_byte[b] for b in word]
@@ -142,6 +147,7 @@ def encode_texts(docs: DataFrame, path: str | None = None) -> DataFrame:
             tokens = [codec.encode(t) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(tokens, pa.binary())],
                                              ["doc_id", "tokens"])
+        codec.forget()
 
     return texts(docs).mapInArrow(encode, "doc_id long, tokens binary")
 

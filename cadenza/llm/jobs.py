@@ -35,9 +35,9 @@ def shard_documents(spark: SparkSession, data_dir: str, shards: int = 24) -> Dat
     slot_map = sharding.first_map(shards)
     sharding.save_map(spark, slot_map, f"{root}/map", version=0)
     sharding.save_map(spark, sharding.rebalance(slot_map, size, shards), f"{root}/map", version=1)
-    sharding.write_shards(docs, sharding.load_map(spark, f"{root}/map"), rows, size, f"{root}/records")
+    records = sharding.write_shards(docs, sharding.load_map(spark, f"{root}/map"), rows, size, f"{root}/records")
     text = F.col("text")
-    return spark.read.parquet(f"{root}/records").select(
+    return records.select(
         "doc_id", sharding.record_size(text).alias("size"), F.crc32(F.coalesce(text, F.lit(""))).alias("text_crc32"),
         F.lit("bytes").alias("law"), "shard", F.col("position").cast("long").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
@@ -47,8 +47,7 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as compressed token ids, read the files back and
     give each document's place, length and checksum."""
     path = fresh_dir(spark, "tokens")
-    token_files.tokenize(read(spark, data_dir, "documents")).write.parquet(f"{path}/ids")
-    token_files.write_token_files(spark.read.parquet(f"{path}/ids"), f"{path}/coded")
+    token_files.write_token_files(written(token_files.tokenize(read(spark, data_dir, "documents")), "ids"), f"{path}/coded")
     return token_files.read_token_files(spark, f"{path}/coded").select(
         "doc_id", "start", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
         F.crc32("tokens").alias("ids_crc32"))

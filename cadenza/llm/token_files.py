@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -42,23 +43,40 @@ class WordTokens:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        #: Bytes of an id, the least that the vocabulary needs, and their kind.
+        self.width, self.kind = (2, "H") if self.tokenizer.get_vocab_size() <= 2 ** 16 else (4, "I")
         self.model = self.tokenizer.model
         letters = {b: c for c, b in byte_letters().items()}
         self.written = {i: "".join(letters[b] for b in chr(i).encode()) for i in range(256)}
         self.plain = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+        #: Several marks in a row are one token.
+        self.runs = re.compile(r"[^\w\s][.,] |_[.,] ")
         self.stems = _Memory(self._stem)
         self.words = _Memory(self._word)
 
     def _stem(self, stem: str) -> bytes:
-        return np.array([t.id for t in self.model.tokenize(stem.translate(self.written))], "<u4").tobytes()
+        return self.packed([t.id for t in self.model.tokenize(stem.translate(self.written))])
 
     def _word(self, word: str) -> bytes:
         if m := self.plain.fullmatch(word):
             return self.stems[m[1].lower()] + (self.stems[m[2]] if m[2] else b"")
-        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        return self.packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
+
+    def packed(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{self.kind}", *ids)
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
+        try:
+            # In Latin letters, case folds sign by sign: one entry then serves a word in any case.
+            text.encode("latin-1")
+            text = text.lower()
+        except UnicodeEncodeError:
+            pass
+        text = text.replace("\n", " ")
+        if not self.runs.search(text):
+            # Marks behind words are tokens of their own; apart, each word needs one entry.
+            text = text.replace(". ", " . ").replace(", ", " , ")
+        return b"".join(map(self.words.__getitem__, text.split(" ")))
 
 
 @lru_cache(maxsize=1)
@@ -66,40 +84,43 @@ def _tokens(path: str) -> WordTokens:
     return WordTokens(path)
 
 
+TOKENS = "doc_id long, tokens binary, width int, counts array<struct<id:long,n:long>>"
+_TOKENS = pa.schema([("doc_id", pa.int64()), ("tokens", pa.binary()), ("width", pa.int32()),
+                     ("counts", pa.list_(pa.struct([("id", pa.int64()), ("n", pa.int64())])))])
+
+
 def tokenize(docs: DataFrame, path: str | None = None, end_id: int = 1) -> DataFrame:
-    """``(doc_id, tokens)``: the ids of every whole text and ``end_id``, as
-    little-endian unsigned 32-bit integers; a null text counts as empty."""
+    """``doc_id, tokens, width, counts``: the ids of every whole text and
+    ``end_id``, as little-endian unsigned integers of ``width`` bytes, the fewest
+    that the vocabulary needs; a null text counts as empty.
+
+    The last row of each task has no tokens, but how often each id occurs in all
+    rows before it."""
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _tokens(path)
+        end, total = words.packed([end_id]), np.zeros(words.tokenizer.get_vocab_size(), np.int64)
         for batch in slices(batches, "text"):
             tokens = [words.encode(t) + end for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(tokens, pa.binary())],
-                                             ["doc_id", "tokens"])
+            own = np.bincount(np.frombuffer(b"".join(tokens), f"<u{words.width}"), minlength=len(total))
+            own[:len(total)] += total
+            total = own
+            rows = len(tokens)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(tokens, pa.binary()),
+                                              pa.array([words.width] * rows, pa.int32()), pa.nulls(rows, _TOKENS.field("counts").type)],
+                                             schema=_TOKENS)
+        counts = [{"id": i, "n": total[i]} for i in np.flatnonzero(total)]
+        yield pa.RecordBatch.from_pylist([{"counts": counts}], _TOKENS)
 
-    return texts(docs).mapInArrow(encode, "doc_id long, tokens binary")
+    return texts(docs).mapInArrow(encode, TOKENS)
 
 
 # ----------------------------------------------------------------- coding --
 def count_ids(tokens: DataFrame) -> dict[int, int]:
-    """How often each id occurs.  Tasks count their own ids first; the driver
+    """How often each id occurs in a table from :func:`tokenize`.  The driver
     receives one number for each id of the vocabulary."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.int64)
-        for batch in batches:
-            for ids in batch.column("tokens").to_pylist():
-                own = np.bincount(np.frombuffer(ids, "<u4"))
-                if len(own) > len(total):
-                    own[:len(total)] += total
-                    total = own
-                else:
-                    total[:len(own)] += own
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
-
-    counted = tokens.select("tokens").mapInArrow(count, "id long, n long")
+    counted = tokens.where(F.col("counts").isNotNull()).select(F.inline("counts"))
     return {r["id"]: r["n"] for r in counted.groupBy("id").agg(F.sum("n").alias("n")).collect()}
 
 
@@ -181,8 +202,9 @@ BLOCK = ("part int, before long, doc_ids array<long>, doc_tokens array<long>, n_
 
 
 def write_token_files(tokens: DataFrame, path: str) -> None:
-    """Write ``(doc_id, tokens)`` in ascending order of the ids of documents:
-    ``path/blocks`` holds the coded blocks and ``path/code`` the code lengths."""
+    """Write a table from :func:`tokenize` in ascending order of the ids of
+    documents: ``path/blocks`` holds the coded blocks and ``path/code`` the code
+    lengths.  The table is read twice, so store it first."""
     spark = tokens.sparkSession
     counts = count_ids(tokens)
     total = np.zeros(max(counts, default=0) + 1, np.int64)
@@ -205,10 +227,10 @@ def write_token_files(tokens: DataFrame, path: str) -> None:
                 ("offsets", pa.list_(pa.int64())), ("coded", pa.binary())]))
 
         for batch in batches:
-            for doc, own in zip(batch.column("doc_id").to_pylist(), batch.column("tokens").to_pylist()):
-                ids.append(np.frombuffer(own, "<u4"))
+            for doc, own, width in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "tokens", "width"))):
+                ids.append(np.frombuffer(own, f"<u{width}"))
                 docs.append(doc)
-                held += len(own) // 4
+                held += len(ids[-1])
                 if held >= BLOCK_IDS:
                     yield close()
                     ids, docs, held, before = [], [], 0, before + held
@@ -216,7 +238,7 @@ def write_token_files(tokens: DataFrame, path: str) -> None:
             yield close()
 
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (tokens.select("doc_id", "tokens").repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "tokens")
+    (tokens.where(F.col("tokens").isNotNull()).select("doc_id", "tokens", "width").repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "tokens")
      .mapInArrow(encode, BLOCK).write.parquet(f"{path}/blocks"))
 
 
