@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.llm.tables import small, written
+from cadenza.llm.tables import set_aside, small, written
 
 #: Each finds what the plain pattern in the comment finds, leftmost first,
 #: but starts only where a match can start and never backtracks.
@@ -31,6 +31,8 @@ PATTERNS = {
     # \+[0-9][ ().0-9-]+[0-9]
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
+#: A sign without which there is no such entity.
+SIGNS = {"email": "@", "phone": "+"}
 #: Different texts that must hold both a word and an entity.
 SUPPORT = 3
 #: Shares of an entity's information from which a word is generalised, removed.
@@ -79,10 +81,13 @@ def _genuine(kind: str, value) -> F.Column:
 
 
 def entities(text) -> F.Column:
-    """The protected entities of a text: by kind, then place."""
+    """The protected entities of a text: by kind, then place.  A pattern is tried
+    only on texts with a sign that it needs."""
     def of(kind: str) -> F.Column:
-        found = _located(text, F.lit(PATTERNS[kind]), lambda _: F.lit(kind))
-        return F.filter(found, lambda s: _genuine(kind, s["value"]))
+        found = F.filter(_located(text, F.lit(PATTERNS[kind]), lambda _: F.lit(kind)), lambda s: _genuine(kind, s["value"]))
+        if kind not in SIGNS:
+            return found
+        return F.when(F.contains(text, F.lit(SIGNS[kind])), found).otherwise(F.array().cast(f"array<{SPAN}>"))
 
     return F.concat(*map(of, PATTERNS))
 
@@ -94,56 +99,81 @@ def _words(text) -> F.Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(rest), F.lit(r"\p{L}+"), F.lit(0)))
 
 
-def revealing_words(docs: DataFrame) -> DataFrame:
-    """``entity, word, strength`` for words that reveal an entity, from a
-    table of ``text_key, text, spans`` with one row per document."""
-    # Copies of a text prove nothing new: together they count as one.
-    copies = written(docs.groupBy("text_key").agg(F.count(F.lit(1)).alias("copies")), "text-copies")
-    total = float(copies.count())
-    copied = small(copies.where(F.col("copies") > 1))
-    n_word = (docs.join(copied, "text_key", "left")
-              .select((1 / F.coalesce("copies", F.lit(1))).alias("part"), F.explode(_words(F.col("text"))).alias("word"))
-              .groupBy("word").agg(F.round(F.sum("part")).alias("n_word")).where(F.col("n_word") >= SUPPORT))
-
-    holders = written(docs.where(F.size("spans") > 0).select("text_key", F.explode(F.transform(
-        "spans", lambda s: F.lower(s["value"]))).alias("entity")).distinct(), "entity-texts")
-    per_entity = holders.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity")).where(F.col("n_entity") >= SUPPORT)
-    holders = written(holders.join(per_entity, "entity"), "repeated-entities")
-    words = (docs.join(small(holders.select("text_key")), "text_key", "left_semi")
-             .select("text_key", F.explode(_words(F.col("text"))).alias("word")).distinct())
-
-    def strength(n_both) -> F.Column:
+def _alike(rows: DataFrame, purpose: str) -> tuple[DataFrame, DataFrame]:
+    """From ``(text_key, item)`` the items that occur in ``SUPPORT`` texts, those
+    in exactly the same texts under one of them.
+
+    Returns ``(item, first)`` and ``(first, n, text_key)``.  A log with thousands
+    of addresses and words then makes one pair, not one of each with each."""
+    rows = written(rows, purpose)
+    mark = lambda seed: F.bit_xor(F.xxhash64("text_key", F.lit(seed)))
+    sets = written(rows.groupBy("item").agg(F.count(F.lit(1)).alias("n"), mark(0).alias("a"), mark(1).alias("b"))
+                   .where(F.col("n") >= SUPPORT), f"{purpose}-sets")
+    firsts = sets.groupBy("n", "a", "b").agg(F.min("item").alias("first"))
+    places = rows.join(firsts.select("n", F.col("first").alias("item")), "item").withColumnRenamed("item", "first")
+    return sets.join(firsts, ["n", "a", "b"]).select("item", "first"), written(places, f"{purpose}-places")
+
+
+def revealing_words(docs: DataFrame) -> DataFrame | None:
+    """``text_key, word, strength``: the words that reveal an entity of a text,
+    from a table of ``text_key, text``; None if there are none.  Copies of a text
+    prove nothing new and count as one."""
+    held = docs.select("text_key", F.explode(F.transform(entities(F.col("text")), lambda s: F.lower(s["value"]))).alias("item"))
+    _, entity_places = _alike(held.distinct(), "entities")
+    if entity_places.isEmpty():
+        return None
+    keys = written(entity_places.select("text_key").distinct(), "entity-texts")
+    words = docs.join(small(keys), "text_key", "left_semi").select("text_key", F.explode(_words(F.col("text"))).alias("item"))
+    members, word_places = _alike(words.distinct(), "words")
+    total = float(docs.select("text_key").distinct().count())
+
+    def strength(n_both, n_word) -> F.Column:
         information = F.log2(total / F.col("n_entity"))
-        return F.when(information > 0, F.log2(n_both * total / (F.col("n_entity") * F.col("n_word"))) / information)
+        return F.when(information > 0, F.log2(n_both * total / (F.col("n_entity") * n_word)) / information)
 
     # Words too common to reveal an entity, were they in all of its texts, go before pairs are counted.
-    most = F.least("n_entity", "n_word")
-    return (words.join(n_word, "word").join(holders, "text_key").where(strength(most) >= GENERALISE)
-            .groupBy("entity", "word", "n_entity", "n_word").agg(F.count(F.lit(1)).alias("n_both"))
-            .where(F.col("n_both") >= SUPPORT).withColumn("strength", strength(F.col("n_both")))
-            .where(F.col("strength") >= GENERALISE).select("entity", "word", "strength"))
+    pairs = (entity_places.select("text_key", F.col("first").alias("entity"), F.col("n").alias("n_entity"))
+             .join(word_places.select("text_key", "first", F.col("n").alias("n_held")), "text_key")
+             .where(strength(F.least("n_entity", "n_held"), F.col("n_held")) >= GENERALISE)
+             .groupBy("entity", "n_entity", "first", "n_held").agg(F.count(F.lit(1)).alias("n_both"))
+             .where((F.col("n_both") >= SUPPORT) & (strength(F.col("n_both"), F.col("n_held")) >= GENERALISE)))
+    pairs = written(pairs.join(members, "first").select("entity", "n_entity", "n_both", F.col("item").alias("word")), "pairs")
+    if pairs.isEmpty():
+        return None
+    # Only these words are counted over the whole corpus.
+    asked = written(pairs.select("word").distinct(), "asked-words")
+    n_word = (docs.select("text_key", F.explode(_words(F.col("text"))).alias("word")).join(small(asked), "word").distinct()
+              .groupBy("word").agg(F.count(F.lit(1)).alias("n_word")))
+    found = pairs.join(n_word, "word").withColumn("strength", strength(F.col("n_both"), F.col("n_word")))
+    places = entity_places.select("text_key", F.col("first").alias("entity"))
+    return (found.where(F.col("strength") >= GENERALISE).join(places, "entity")
+            .groupBy("text_key", "word").agg(F.max("strength").alias("strength")))
+
+
+def _with_spans(docs: DataFrame, text_column: str, name: str) -> DataFrame:
+    text = F.coalesce(F.col(text_column), F.lit(""))
+    revealed = revealing_words(docs.select(F.md5(text).alias("text_key"), text.alias("text")))
+    found = docs.withColumn(name, entities(text))
+    if revealed is None:
+        return found
+    by_text = written(revealed.groupBy(F.col("text_key").alias("_key")).agg(
+        F.map_from_entries(F.collect_list(F.struct("word", "strength"))).alias("_words")), "revealing-words")
+    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(F.map_keys("_words"), "|"), F.lit(r")(?!\p{L})"))
+    kind = lambda value: F.when(F.element_at("_words", F.lower(value)) >= REMOVE, "remove").otherwise("generalise")
+    apart = lambda s: ~F.exists(name, lambda e: (e["start"] < s["end"]) & (s["start"] < e["end"]))
+    more = F.filter(_located(text, pattern, kind), apart)
+    by_kind = F.concat(name, F.filter(more, lambda s: s["kind"] == "generalise"), F.filter(more, lambda s: s["kind"] == "remove"))
+    return (found.join(small(by_text), F.md5(text) == F.col("_key"), "left")
+            .withColumn(name, F.when(F.col("_words").isNotNull(), by_kind).otherwise(F.col(name))).drop("_key", "_words"))
 
 
 def find_spans(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """The documents with ``spans``: entities by kind and place, then revealing
-    words as ``generalise`` and ``remove``, by place.
-
-    A null text has no spans.  An input column named ``spans`` or ``text_key``
-    is replaced."""
-    text = F.coalesce(F.col(text_column), F.lit(""))
-    found = docs.withColumns({"spans": entities(text), "text_key": F.xxhash64(text, F.length(text))})
-    strengths = written(revealing_words(found.select("text_key", text.alias("text"), "spans")), "revealing-words")
-    with_entity = found.where(F.size("spans") > 0)
-    by_text = (with_entity.select("text_key", F.explode(F.transform("spans", lambda s: F.lower(s["value"]))).alias("entity"))
-               .distinct().join(strengths, "entity").groupBy("text_key", "word").agg(F.max("strength").alias("strength"))
-               .groupBy("text_key").agg(F.map_from_entries(F.collect_list(F.struct("word", "strength"))).alias("words")))
+    """The documents with ``spans``: entities, then revealing words as
+    ``generalise`` and ``remove``, by kind, then place.
 
-    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(F.map_keys("words"), "|"), F.lit(r")(?!\p{L})"))
-    kind = lambda value: F.when(F.element_at("words", F.lower(value)) >= REMOVE, "remove").otherwise("generalise")
-    apart = lambda s: ~F.exists("spans", lambda e: (e["start"] < s["end"]) & (s["start"] < e["end"]))
-    more = F.when(F.col("words").isNotNull(), F.concat("spans", F.filter(_located(text, pattern, kind), apart)))
-    revealed = with_entity.join(by_text, "text_key", "left").withColumn("spans", F.coalesce(more, "spans")).drop("words")
-    return found.where(F.size("spans") == 0).unionByName(revealed).drop("text_key")
+    A null text has no spans.  An input column named ``spans`` is kept as
+    ``spans_in``."""
+    return _with_spans(set_aside(docs, ["spans"]), text_column, "spans")
 
 
 def _generalised(value) -> F.Column:
@@ -155,7 +185,7 @@ def sanitise(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """The documents with every span replaced: entities by their kind, such as
     ``[EMAIL]``, generalised words by their form, removed words by nothing.
     Spans that overlap are replaced together.  Null texts stay null."""
-    spans = F.array_sort("spans", lambda a, b: a["start"] - b["start"])
+    spans = F.array_sort("_spans", lambda a, b: a["start"] - b["start"])
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
     text = F.col(text_column)
 
@@ -169,5 +199,5 @@ def sanitise(docs: DataFrame, text_column: str = "text") -> DataFrame:
 
     clean = F.aggregate(spans, start, add, lambda done: F.concat(
         F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text))))
-    return (find_spans(docs, text_column)
-            .withColumn(text_column, F.when(F.size("spans") > 0, clean).otherwise(text)).drop("spans"))
+    return (_with_spans(docs, text_column, "_spans")
+            .withColumn(text_column, F.when(F.size("_spans") > 0, clean).otherwise(text)).drop("_spans"))

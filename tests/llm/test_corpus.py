@@ -134,3 +134,22 @@ def test_toxicity_is_learned_from_whole_texts():
     cut = [toxicity._cut([number.setdefault(w, len(number) + 1) for w in toxicity._letters.findall(t)]) for t in harsh[90:] + mild[180:]]
     scores = [s.max() for s in toxicity._score(net, net.project(net.vectors([toxicity.grams(w) for w in number])), cut)]
     assert np.mean(np.array(scores[:30]) >= 0.7) > 0.9 and np.mean(np.array(scores[30:]) < 0.7) > 0.9
+
+
+def test_spans_keep_a_column_of_their_name_and_kinds_apart(spark):
+    # Made-up people and addresses; "wrote" is common enough to be generalised only, if at all.
+    rows = [(i, f"Zoltan met Anna, {words(i, 30)} z@mail.example 10.0.0.1 z@mail.example Zoltan", i) for i in range(5)]
+    rows += [(i, words(i, 40), i) for i in range(5, 60)] + [(99, None, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, spans long")
+    found = {r["doc_id"]: r for r in personal_data.find_spans(docs).collect()}
+    assert [s["kind"] for s in found[0]["spans"]] == ["email", "email", "ip", "remove", "remove", "remove", "remove"]
+    assert found[0]["spans_in"] == 0 and found[99]["spans"] == [] and found[7]["spans"] == []
+    assert personal_data.sanitise(docs).columns == docs.columns and personal_data.sanitise(docs.limit(0)).count() == 0
+
+
+def test_a_log_of_many_addresses_and_words_makes_no_pair_of_each(spark):
+    # A made-up log, copied with small changes.
+    lines = " ".join(f"user{chr(97 + i % 26) * 3}{chr(97 + i // 26)} u{i}@mail.example" for i in range(400))
+    rows = [(i, f"{lines} {words(i, 5)}") for i in range(3)] + [(i, words(i, 40)) for i in range(5, 60)]
+    clean = personal_data.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id < 3").collect()
+    assert not any("@" in r["text"] or "user" in r["text"] for r in clean)
