@@ -125,9 +125,10 @@ def _blocks(vectors: DataFrame, prefix: str) -> DataFrame:
         + (", known array<long>, n_known array<long>" if known else ""))
 
 
-def _best_of_blocks(asked: DataFrame, among: DataFrame, k: int) -> DataFrame:
+def _best_of_blocks(asked: DataFrame, among: DataFrame, k: int, decimals: int | None = None) -> DataFrame:
     """``(cluster_id, first_id, rank, target_id, score)``: the k best targets of
-    each asked vector, those it knows left out."""
+    each asked vector, those it knows left out, by scores rounded to
+    ``decimals`` if given."""
     known = "known" in asked.columns
 
     def score(batches):
@@ -139,6 +140,8 @@ def _best_of_blocks(asked: DataFrame, among: DataFrame, k: int) -> DataFrame:
                 # Summed in element order, so equal pairs tie exactly.
                 for i in range(q.shape[1]):
                     scores += np.outer(q[:, i], t[:, i])
+                if decimals is not None:
+                    scores = scores.round(decimals)
                 if known:
                     at = np.minimum(np.searchsorted(row.target_ids, row.known), len(t) - 1)
                     here = np.asarray(row.target_ids)[at] == row.known
@@ -158,10 +161,11 @@ def _best_of_blocks(asked: DataFrame, among: DataFrame, k: int) -> DataFrame:
     return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
-def top_k_by_dot(queries: DataFrame, targets: DataFrame, k: int) -> DataFrame:
+def top_k_by_dot(queries: DataFrame, targets: DataFrame, k: int, decimals: int | None = None) -> DataFrame:
     """For each query row, the k targets of its cluster with the highest dot
     product, ties by target id.  Both inputs are ``(cluster_id, id, features)``;
-    the result is ``(cluster_id, query_id, rank, target_id, score)``.
+    the result is ``(cluster_id, query_id, rank, target_id, score)``.  With
+    ``decimals``, rounded scores decide, so that tiny errors break no ties.
 
     Exact.  Rows with equal vectors score alike, so one query of each distinct
     vector is scored, and only the k lowest ids of each distinct target vector
@@ -170,7 +174,7 @@ def top_k_by_dot(queries: DataFrame, targets: DataFrame, k: int) -> DataFrame:
     """
     asked = queries.groupBy("cluster_id", "features").agg(F.min("id").alias("id"))
     by_vec = Window.partitionBy("cluster_id", "features").orderBy("id")
-    top = _best_of_blocks(asked, targets.withColumn("_r", F.row_number().over(by_vec)).where(F.col("_r") <= k), k)
+    top = _best_of_blocks(asked, targets.withColumn("_r", F.row_number().over(by_vec)).where(F.col("_r") <= k), k, decimals)
     alike = queries.join(asked.withColumnRenamed("id", "first_id"), ["cluster_id", "features"])
     return alike.join(top, ["cluster_id", "first_id"]).select(
         "cluster_id", F.col("id").alias("query_id"), "rank",

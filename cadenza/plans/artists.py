@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.operators import catalog, clustering, factorization, playlists, survey
-from cadenza.plans.context import Stages, write_table
+from cadenza.operators import catalog, clustering, factorization, features, fold_in, playlists, survey
+from cadenza.plans.context import TOP_ARTISTS, Stages, write_table
+from cadenza.sources.stored import lasting_table
 
 #: Songs in a discovery playlist.
 PLAYLIST_SONGS = 10
@@ -142,6 +143,32 @@ def merge_clicks_into_plays(spark: SparkSession, data_dir: str) -> DataFrame:
                        s.scratch("merged-plays"))
 
 
+def refresh_recommendations_from_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best artists of every listener with new clicks, newcomers
+    included, without a training: clicks join the plays, top artists pick the
+    segment, and new factors are solved against the segment's artist factors.
+
+    Segments and listener factors are kept in the stored table
+    ``refreshed-listeners``; artist factors are only read."""
+    s = Stages(spark, data_dir)
+    merged = s.keep(catalog.merge_clicks(s.plays, s.table("track_clicks"), s.songs))
+    fresh = merged.where(F.col("clicked") > 0).select("user_id").distinct()
+    plays = s.keep(catalog.user_artist_plays(merged.join(fresh, "user_id", "left_semi"), s.songs).join(
+        s.artist_index, "artist"))
+    vectors = features.user_artist_vectors(
+        features.top_artists_per_user(catalog.eligible_listeners(plays, 3), 3), s.artist_index, 3)
+    segments = clustering.assign_clusters(vectors, s.user_centres, ["user_id"]).select("user_id", "cluster_id")
+    artist_factors = s.factors[1]
+    factors = fold_in.fold_in_listeners(plays.join(segments, "user_id"), artist_factors)
+    stored = lasting_table(spark, data_dir, "refreshed-listeners").put(
+        factors.withColumn("id", F.monotonically_increasing_id()), alone=True)
+    best = factorization.top_k_by_dot(stored.select("cluster_id", "id", "features"), artist_factors,
+                                      TOP_ARTISTS, decimals=6)
+    return (best.join(stored.select(F.col("id").alias("query_id"), "user_id"), "query_id")
+            .join(s.artist_index.withColumnRenamed("artist_idx", "target_id"), "target_id")
+            .select("user_id", "cluster_id", "rank", "artist", "score"))
+
+
 def choose_survey_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 14 artists to show in the new-listener survey."""
     return survey.choose_survey_artists(Stages(spark, data_dir).user_artist.select("user_id", "artist"))
