@@ -5,8 +5,9 @@ item's size that lines up with it gets a SimHash fingerprint of its words,
 weighted by length.  Fingerprints of 64 bits are indexed by four blocks: two
 that differ in at most ``RADIUS`` bits have a block that differs in at most a
 quarter of them, so looking up every such variant of an item's blocks finds
-all pairs within the radius.  The exact weighted similarity of the five-word
-shingles then decides.
+all pairs within the radius.  Few alike pairs lie beyond it: those are found by
+the rarest shingles of an item, one of which every alike window must hold.  The
+exact weighted similarity of the five-word shingles decides in both cases.
 
 Everything runs as Spark expressions.  Words are runs of letters and digits,
 lower-cased.  Items and documents under five words match nothing."""
@@ -15,7 +16,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.llm.tables import numbers, small, texts, written
@@ -76,13 +77,30 @@ def similarity(a, b) -> F.Column:
     return weight(F.array_intersect(a, b)) / weight(F.array_union(a, b))
 
 
+def rare_shingles(items: DataFrame) -> DataFrame:
+    """``shingle, item, item_bits``: of each item the shingles that fewest items
+    hold, just enough of them that a window without any is not alike.
+
+    Phrases that many items share are thereby left out, wherever an item has
+    enough words of its own."""
+    each = items.select("item", "item_bits", F.explode(F.array_distinct(_shingles(F.col("words")))).alias("shingle"))
+    each = each.join(each.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")), "shingle")
+    item, size = Window.partitionBy("item"), F.length("shingle")
+    rarer = F.sum(size).over(item.orderBy("holders", "shingle")) - size
+    # One character more than needed, for rounding.
+    return each.withColumn("rarer", rarer).withColumn("all", F.sum(size).over(item)).where(
+        F.col("rarer") <= F.col("all") * (1 - SIMILARITY) + 1).select("shingle", "item", "item_bits")
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, similarity``: every document and the items it holds
     with a similarity of 0.8 or more, at the best place.
 
     Documents without an id are not reported; null texts hold nothing."""
     items = written(benchmark.select("item_id", _words(F.coalesce("text", F.lit(""))).alias("words"))
-                    .where(F.size("words") >= WORDS), "benchmark-items")
+                    .where(F.size("words") >= WORDS)
+                    .select("*", fingerprint(F.col("words")).alias("item_bits"), F.monotonically_increasing_id().alias("item")),
+                    "benchmark-items")
     known = written(items.select(F.size("words").alias("length"), F.posexplode(_hashes(F.col("words"))).alias("offset", "hash"))
                     .distinct(), "benchmark-shingles")
 
@@ -94,21 +112,25 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     wanted = written(windows.select("doc_id").distinct(), "window-documents")
     # Only documents with windows are read again, each with all of its windows.
-    passages = (docs.join(small(wanted), "doc_id", "left_semi").select("doc_id", _words(F.col("text")).alias("words"))
-                .join(windows, "doc_id")
-                .select("doc_id", F.slice("words", F.col("start") + 1, F.col("length")).alias("passage")).distinct())
-    prints = passages.withColumn("bits", fingerprint(F.col("passage"))).select(
-        "doc_id", "passage", "bits", F.posexplode(_blocks(F.col("bits"))).alias("block", "value"))
+    passages = written(
+        docs.join(small(wanted), "doc_id", "left_semi").select("doc_id", _words(F.col("text")).alias("words"))
+        .join(windows, "doc_id")
+        .select("doc_id", F.slice("words", F.col("start") + 1, F.col("length")).alias("passage")).distinct()
+        .withColumn("bits", fingerprint(F.col("passage"))), "passages")
+    apart = F.bit_count(F.col("bits").bitwiseXOR(F.col("item_bits")))
 
-    items = items.withColumn("item_bits", fingerprint(F.col("words")))
     # The variants carry fingerprints alone; words join once pairs are known.
     index = written(items.select("item_bits", F.posexplode(_blocks(F.col("item_bits"))).alias("block", "own"))
                     .withColumn("mask", F.explode(numbers(_variants())))
                     .select("item_bits", "block", F.col("own").bitwiseXOR(F.col("mask")).alias("value")).distinct(), "variants")
-    near = (prints.join(small(index), ["block", "value"])
-            .where(F.bit_count(F.col("bits").bitwiseXOR(F.col("item_bits"))) <= RADIUS)
-            .select("doc_id", "passage", "item_bits").distinct())
-    scored = near.join(items, "item_bits").select(
+    near = (passages.select("*", F.posexplode(_blocks(F.col("bits"))).alias("block", "value"))
+            .join(small(index), ["block", "value"]).where(apart <= RADIUS)
+            .select("doc_id", "passage", "item_bits").distinct().join(items, "item_bits"))
+    far = (passages.select("*", F.explode(F.array_distinct(_shingles(F.col("passage")))).alias("shingle"))
+           .join(small(written(rare_shingles(items), "rare-shingles")), "shingle").where(apart > RADIUS)
+           .select("doc_id", "passage", "item").distinct().join(items, "item"))
+    pairs = near.select("doc_id", "passage", "item_id", "words").unionByName(far.select("doc_id", "passage", "item_id", "words"))
+    scored = pairs.select(
         "doc_id", "item_id", similarity(_shingles(F.col("passage")), _shingles(F.col("words"))).alias("similarity"))
     return (scored.where(F.col("similarity") >= SIMILARITY)
             .groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity")))

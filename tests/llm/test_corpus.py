@@ -84,6 +84,31 @@ def test_leaks_are_found_and_other_texts_left(spark):
     assert {r["doc_id"] for r in decontamination.find_leaks(docs, items).collect()} == {1, 5}
 
 
+def test_leaks_around_the_threshold_equal_brute_force(spark):
+    # Long words at one end change many bits of a fingerprint but few shingles.
+    items = {i: (words(100 + i, 36) + " " + " ".join(f"{'long' * 6}{i}x{k}" for k in range(4))).split() for i in range(12)}
+    docs = {}
+    for i, item in items.items():
+        for changed in range(9):
+            for end in (0, 1):
+                own = [f"{'other' * 5}{k}" for k in range(changed)]
+                text = own + item[changed:] if end == 0 else item[:len(item) - changed] + own
+                docs[len(docs)] = words(900 + len(docs), 30).split() + text + words(700 + len(docs), 30).split()
+    shingles = lambda w: [" ".join(w[k:k + 5]) for k in range(len(w) - 4)]
+    weight = lambda s: sum(map(len, s))
+    want = {}
+    for d, doc in docs.items():
+        for i, item in items.items():
+            places = {max(p - shingles(item).index(s), 0) for p, s in enumerate(shingles(doc)) if s in shingles(item)}
+            both = [(set(shingles(doc[p:p + len(item)])), set(shingles(item))) for p in places]
+            best = max((weight(a & b) / weight(a | b) for a, b in both), default=0)
+            if best >= 0.8:
+                want[d, i] = best
+    table = lambda rows, name: spark.createDataFrame([(k, " ".join(w)) for k, w in rows.items()], f"{name} long, text string")
+    found = {(r["doc_id"], r["item_id"]): r["similarity"] for r in decontamination.find_leaks(table(docs, "doc_id"), table(items, "item_id")).collect()}
+    assert 12 < len(want) < len(docs) and found == pytest.approx(want)
+
+
 def test_personal_data_and_a_name_that_reveals_it(spark):
     # Made-up people and addresses.
     rows = [(i, f"{words(i, 30)} Zoltan wrote from z@mail.example 😀 {words(i + 50, 9)}") for i in range(5)]
