@@ -6,10 +6,10 @@ over the points finds every text that could reach the wanted similarity, and
 the shingles themselves decide about those.
 
 One tree over a whole corpus would not fit anywhere.  Texts first meet by
-keys that no linked pair can miss: if all sets are sorted by one order, two
-that overlap enough share a shingle among the first few of both.  The order
-goes by how common a shingle is, so passages that many texts quote come last
-and bring no strangers together.  Texts of similar size that share several keys, directly
+keys that no linked pair can miss: if the shingles of two sets are dealt into
+more parts than the sets can have differences, one part is the same in both.
+A key stands for all shingles of a part, so strangers that share some phrases
+do not meet, however many texts there are.  Texts that share a key, directly
 or through others, form a block, and each block gets its tree.  The points alone
 rule out most texts of a block; only the texts left are read again for their
 shingles.  Equal sets count as one text throughout.
@@ -34,11 +34,8 @@ GROUPS, FAN = 64, 32
 #: cut into tiles, and every pair of tiles is compared.  Small blocks share
 #: tasks, each with an eighth of that.
 TILE_SHINGLES, TILE_POINTS = 2_000_000, 16_000
-#: Keys that a pair has to share, and sets under one key that are still paired.
-SHARED, FEW_SETS = 4, 8
-#: Counters for how common shingles are, whatever the size of the corpus, and
-#: the pieces they are added up in.
-COUNTERS, PIECES = 2 ** 20, 64
+#: Sizes of sets are told apart in bands, each so much wider than the one before.
+BAND = 1.4
 
 _WORD = np.array([not (b == 0x20 or 0x09 <= b <= 0x0D) for b in range(256)])
 _BYTE = np.random.default_rng(11).integers(1, 2 ** 63, 256, dtype=np.uint64)
@@ -94,20 +91,48 @@ class Similarity:
     least: int = 80
     most: int = 100
 
-    def keys(self, shingles: np.ndarray, sizes: np.ndarray, common: np.ndarray) -> list[np.ndarray]:
-        """The first shingles of every set, rare ones first: ``SHARED`` more than
-        can be missing from a linked set, so that linked sets share as many."""
-        owner = np.repeat(np.arange(len(sizes)), sizes)
-        order = np.lexsort((shingles, common[_counter(shingles)], owner))
-        first = sizes - (self.least * sizes + self.most - 1) // self.most + SHARED
-        place = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        keep = place < first[owner]
-        ends = np.cumsum(np.bincount(owner[keep], minlength=len(sizes)))
-        return np.split(shingles[order][keep], ends[:-1])
-
-
-def _counter(shingles: np.ndarray) -> np.ndarray:
-    return (shingles % np.uint64(COUNTERS)).astype(np.int64)
+    def differences(self, band: np.ndarray) -> np.ndarray:
+        """Most shingles that two linked sets do not share, the larger of them in
+        ``band``."""
+        return 2 * (self.most - self.least) * (_BANDS[band] - 1) // (self.most + self.least)
+
+    def keys(self, shingles: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Rows of sets with keys, of which linked sets share one at least.
+
+        A set is dealt into parts once for every band that the larger set of a
+        linked pair may be in.  Its fullest parts are its keys, one more than
+        there can be differences: of two linked sets the one whose last key
+        ranks higher has a key that no difference touches, and to the other
+        that part ranks the same, so it is a key of both."""
+        owner, mixed = np.repeat(np.arange(len(sizes)), sizes), _mix(shingles + _STEP)
+        band, last = (np.searchsorted(_BANDS, n, side="right") for n in (sizes, sizes * self.most // self.least))
+        while (asks := (band <= last) & (sizes > 0)).any():
+            wanted = np.where(asks, self.differences(band) + 1, 0)
+            # Some parts more, so that nearly empty ones need not be keys.
+            parts = np.where(asks, wanted + wanted // 4 + 2, 0)
+            start, held = np.cumsum(parts) - parts, asks[owner]
+            own = owner[held]
+            at = start[own] + (shingles[held] % parts[own].astype(np.uint64)).astype(np.int64)
+            content = np.zeros(parts.sum(), np.uint64)
+            np.add.at(content, at, mixed[held])
+            row = np.repeat(np.arange(len(sizes)), parts)
+            place = np.arange(len(row)) - start[row]
+            content = _mix(content + _mix((place + (band[row] << 32)).astype(np.uint64)))
+            order = np.lexsort((content, -np.bincount(at, minlength=len(row)), row))
+            chosen = order[place < wanted[row]]
+            yield row[chosen], content[chosen]
+            band = band + 1
+
+
+def _bands() -> np.ndarray:
+    """The first size beyond each band."""
+    ends = [1]
+    while ends[-1] < 2 ** 40:
+        ends.append(max(ends[-1] + 1, int(ends[-1] * BAND)))
+    return np.array(ends)
+
+
+_BANDS = _bands()
 
 
 class CountTree:
@@ -209,50 +234,17 @@ def _shingles_of(batch: pa.RecordBatch, similarity: Similarity) -> tuple[np.ndar
     return shingle_sets(batch.column("text").cast(pa.binary()).to_pylist(), similarity.words)
 
 
-def _how_common(docs: DataFrame, similarity: Similarity) -> np.ndarray:
-    """Texts that hold a shingle, for every counter: shingles that hash to the
-    same counter are counted together.  The result has a fixed size."""
-    schema, size = "piece int, counts binary", COUNTERS // PIECES
-
-    def pieces(total: dict[int, np.ndarray]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()),
-                                           pa.array([c.tobytes() for c in total.values()], pa.binary())], ["piece", "counts"])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int64)
-        for batch in slices(batches, "text"):
-            total += np.bincount(_counter(_shingles_of(batch, similarity)[0]), minlength=COUNTERS)
-        if total.any():
-            yield pieces({i: total[i * size:(i + 1) * size] for i in range(PIECES)})
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for piece, counts in zip(batch.column("piece").to_pylist(), batch.column("counts").to_pylist()):
-                total[piece] = total.get(piece, 0) + np.frombuffer(counts, np.int64)
-        yield pieces(total)
-
-    common = np.zeros(COUNTERS, np.int64)
-    counted = texts(docs).mapInArrow(count, schema).repartition(PIECES, "piece").mapInArrow(add, schema)
-    for row in counted.collect():
-        common[row["piece"] * size:(row["piece"] + 1) * size] = np.frombuffer(row["counts"], np.int64)
-    return common
-
-
 def _describe(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """``doc_id, n_shingles, signature, point, keys`` of every text."""
-    common = docs.sparkSession.sparkContext.broadcast(_how_common(docs, similarity))
-
+    """``doc_id, n_shingles, signature, point`` of every text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             shingles, sizes = _shingles_of(batch, similarity)
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(sizes), pa.array(_signatures(shingles, sizes)),
-                pa.array([p.tobytes() for p in count_points(shingles, sizes).astype(np.uint32)], pa.binary()),
-                pa.array([_signed(k) for k in similarity.keys(shingles, sizes, common.value)], pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "signature", "point", "keys"])
+                pa.array([p.tobytes() for p in count_points(shingles, sizes).astype(np.uint32)], pa.binary())],
+                ["doc_id", "n_shingles", "signature", "point"])
 
-    return texts(docs).mapInArrow(run, "doc_id long, n_shingles long, signature long, point binary, keys array<long>")
+    return texts(docs).mapInArrow(run, "doc_id long, n_shingles long, signature long, point binary")
 
 
 def _signatures(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -330,29 +322,17 @@ def _links(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataF
     return _compared(sets, tasks, roots)
 
 
-def _meetings(classes: DataFrame, similarity: Similarity) -> DataFrame:
-    """``a, b``: sets that may be linked, or lead to one that may.
-
-    Few sets under a key are paired, and pairs count that share ``SHARED``
-    keys, or all they must share if that is less.  Many sets stand in order of
-    size: linked ones are of similar size, and so are all between them, so
-    neighbours alone need linking."""
-    least, most = F.lit(similarity.least), F.lit(similarity.most)
-    similar = F.col("smaller") * most >= F.col("larger") * least
-    by_key = Window.partitionBy("key")
-    met = written(classes.select("signature", "n_shingles", F.explode("keys").alias("key"))
-                  .withColumn("sets", F.count(F.lit(1)).over(by_key)).where("sets > 1"), "shared-keys")
-    order = by_key.orderBy("n_shingles", "signature")
-    many = met.where(F.col("sets") > FEW_SETS).select(
-        F.col("signature").alias("a"), F.lag("signature").over(order).alias("b"),
-        F.lag("n_shingles").over(order).alias("smaller"), F.col("n_shingles").alias("larger"))
-    few = met.where(F.col("sets") <= FEW_SETS)
-    pairs = (few.select("key", F.col("signature").alias("a"), F.col("n_shingles").alias("n_a"))
-             .join(few.select("key", F.col("signature").alias("b"), F.col("n_shingles").alias("n_b")), "key").where("a < b")
-             .withColumns({"smaller": F.least("n_a", "n_b"), "larger": F.greatest("n_a", "n_b")}).where(similar)
-             .groupBy("a", "b", "larger").agg(F.count(F.lit(1)).alias("shared"))
-             .where(F.col("shared") >= F.least(F.lit(SHARED), F.ceil(F.col("larger") * least / most))))
-    return many.where(similar).select("a", "b").unionByName(pairs.select("a", "b"))
+def _meetings(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """``a, b``: signatures of sets that share a key with the first under it."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            shingles, sizes = _shingles_of(batch, similarity)
+            signatures = _signatures(shingles, sizes)
+            for row, key in similarity.keys(shingles, sizes):
+                yield pa.RecordBatch.from_arrays([pa.array(signatures[row]), pa.array(_signed(key))], ["a", "key"])
+
+    keys = texts(docs).mapInArrow(run, "a long, key long")
+    return keys.select("a", F.min("a").over(Window.partitionBy("key")).alias("b")).where("a != b")
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -365,9 +345,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     described = written(_describe(docs, similarity), "shingles")
     filled = described.where("n_shingles > 0")
     classes = written(filled.groupBy("signature", "n_shingles").agg(
-        F.min("doc_id").alias("doc_id"), F.first("point").alias("point"), F.first("keys").alias("keys")), "classes")
-    blocks = components(_meetings(classes, similarity)).withColumnsRenamed({"node": "signature", "component": "block"})
-    members = written(_close(written(classes.drop("keys").join(blocks, "signature"), "blocks"), similarity), "members")
+        F.min("doc_id").alias("doc_id"), F.first("point").alias("point")), "classes")
+    blocks = components(_meetings(docs, similarity)).withColumnsRenamed({"node": "signature", "component": "block"})
+    members = written(_close(written(classes.join(blocks, "signature"), "blocks"), similarity), "members")
     # What follows reads the texts of documents that are close to another one.
     linked = components(_links(docs, members, similarity)).withColumnRenamed("node", "signature")
     named = classes.select("signature", "doc_id").join(linked, "signature", "left").select(

@@ -38,6 +38,13 @@ def test_near_duplicates_equal_brute_force(spark, n, least):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_strangers_made_of_common_words_hardly_meet(spark):
+    draw = np.random.default_rng(4)
+    texts = [" ".join(f"w{x}" for x in draw.choice(2000, 200, replace=False)) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert near_duplicates._meetings(docs, near_duplicates.Similarity(1, 90)).count() < 5
+
+
 def test_components_of_a_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 9)] + [(7, 7)]
     found = components(spark.createDataFrame(edges, "a long, b long")).collect()
