@@ -30,6 +30,14 @@ def test_bad_song_lines_are_rejected(spark):
     assert {r.reason for r in rejects.collect()} == {"too_few_fields"}
 
 
+def test_play_lines_split_at_everything_but_ascii_word_characters(spark):
+    # Made-up lines, one for each delimiter tried.
+    others = [chr(c) for c in range(256) if not (chr(c).isascii() and (chr(c).isalnum() or c == 95))] + ["\u0663", "\u4e2d", "\U0001f600"]
+    plays, rejects = lines.ingest_play_counts(_lines(spark, [f"u_{i}{d}S{d}7" for i, d in enumerate(others)]))
+    assert sorted(tuple(r) for r in plays.collect()) == sorted((f"u_{i}", "S", 7) for i in range(len(others)))
+    assert rejects.count() == 0
+
+
 def test_play_lines(spark):
     raw = ["b80344d063b5ccb3212f76538f3d9e43d87dca9e\tTRAAAAW128F429D538\t1",
            "u1\ts1\t12.5", "u2 s2 3\r", "u3\ts3\tx", "u4\ts4\t", "guest-ab\ts5\t2",
