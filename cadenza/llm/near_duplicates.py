@@ -8,11 +8,12 @@ the shingles themselves decide about those.
 One tree over a whole corpus would not fit anywhere.  Texts first meet by
 keys that no linked pair can miss: if the shingles of two sets are dealt into
 more parts than the sets can have differences, one part is the same in both.
-A key stands for all shingles of a part, so strangers that share some phrases
-do not meet, however many texts there are.  Texts that share a key, directly
-or through others, form a block, and each block gets its tree.  The points alone
-rule out most texts of a block; only the texts left are read again for their
-shingles.  Equal sets count as one text throughout.
+A key stands for all shingles of a part, and each set goes without the keys that
+most others hold, so strangers that share some phrases hardly meet, however many
+texts there are.  Texts that share a key, directly or through others, form a
+block, and each block gets its tree.  The points alone rule out most texts of a
+block; only the texts left are read again for their shingles.  Equal sets count
+as one text throughout.
 """
 
 from __future__ import annotations
@@ -96,19 +97,20 @@ class Similarity:
         ``band``."""
         return 2 * (self.most - self.least) * (_BANDS[band] - 1) // (self.most + self.least)
 
-    def keys(self, shingles: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Rows of sets with keys, of which linked sets share one at least.
+    def keys(self, shingles: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Rows of sets with keys, and a number for each deal of a set: its band,
+        and in the lower 32 bits how many of its keys it may spare.
 
         A set is dealt into parts once for every band that the larger set of a
-        linked pair may be in.  Its fullest parts are its keys, one more than
-        there can be differences: of two linked sets the one whose last key
-        ranks higher has a key that no difference touches, and to the other
-        that part ranks the same, so it is a key of both."""
+        linked pair may be in.  Its filled parts are its keys.  In any order of
+        keys that is the same for all sets, linked sets share one even without
+        the last ones that each may spare: what remains is one more than there
+        can be differences."""
         owner, mixed = np.repeat(np.arange(len(sizes)), sizes), _mix(shingles + _STEP)
         band, last = (np.searchsorted(_BANDS, n, side="right") for n in (sizes, sizes * self.most // self.least))
         while (asks := (band <= last) & (sizes > 0)).any():
             wanted = np.where(asks, self.differences(band) + 1, 0)
-            # Some parts more, so that nearly empty ones need not be keys.
+            # Some parts more, so that a set may spare its commonest keys.
             parts = np.where(asks, wanted + wanted // 4 + 2, 0)
             start, held = np.cumsum(parts) - parts, asks[owner]
             own = owner[held]
@@ -118,9 +120,12 @@ class Similarity:
             row = np.repeat(np.arange(len(sizes)), parts)
             place = np.arange(len(row)) - start[row]
             content = _mix(content + _mix((place + (band[row] << 32)).astype(np.uint64)))
-            order = np.lexsort((content, -np.bincount(at, minlength=len(row)), row))
-            chosen = order[place < wanted[row]]
-            yield row[chosen], content[chosen]
+            empty = np.bincount(at, minlength=len(row)) == 0
+            filled = np.bincount(row[~empty], minlength=len(sizes))
+            # Empty parts come last in the order of keys, and only count where others are too few.
+            order = np.lexsort((content, empty, row))
+            chosen = order[place < np.maximum(wanted, filled)[row]]
+            yield row[chosen], content[chosen], (np.maximum(filled - wanted, 0) + (band << 32))[row[chosen]]
             band = band + 1
 
 
@@ -323,16 +328,25 @@ def _links(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataF
 
 
 def _meetings(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """``a, b``: signatures of sets that share a key with the first under it."""
+    """``a, b``: signatures of sets that share a key with the first under it.
+
+    Each set spares the keys that most others hold."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             shingles, sizes = _shingles_of(batch, similarity)
             signatures = _signatures(shingles, sizes)
-            for row, key in similarity.keys(shingles, sizes):
-                yield pa.RecordBatch.from_arrays([pa.array(signatures[row]), pa.array(_signed(key))], ["a", "key"])
-
-    keys = texts(docs).mapInArrow(run, "a long, key long")
-    return keys.select("a", F.min("a").over(Window.partitionBy("key")).alias("b")).where("a != b")
+            for row, key, deal in similarity.keys(shingles, sizes):
+                yield pa.RecordBatch.from_arrays([pa.array(signatures[row]), pa.array(_signed(key)), pa.array(deal)], ["a", "key", "deal"])
+
+    keys = texts(docs).mapInArrow(run, "a long, key long, deal long")
+    under = Window.partitionBy("key")
+    # A key that only equal sets hold leads nowhere and comes first in the order.
+    shared = (keys.select("*", F.count(F.lit(1)).over(under).alias("n"), F.min("a").over(under).alias("least"),
+                          F.max("a").over(under).alias("most"))
+              .where("least != most").select("a", "key", "deal", "n").distinct())
+    place = F.dense_rank().over(Window.partitionBy("a", "deal").orderBy(F.desc("n"), F.desc("key")))
+    kept = shared.select("a", "key", (place > F.col("deal").bitwiseAND(2 ** 32 - 1)).alias("kept")).where("kept")
+    return kept.select("a", F.min("a").over(under).alias("b")).where("a != b")
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

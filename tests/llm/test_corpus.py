@@ -45,6 +45,12 @@ def test_strangers_made_of_common_words_hardly_meet(spark):
     assert near_duplicates._meetings(docs, near_duplicates.Similarity(1, 90)).count() < 5
 
 
+def test_strangers_with_a_common_passage_hardly_meet(spark):
+    texts = [f"{words(i, 150)} {words(999, 90)}" for i in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert near_duplicates._meetings(docs, near_duplicates.Similarity()).count() < 30
+
+
 def test_components_of_a_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 9)] + [(7, 7)]
     found = components(spark.createDataFrame(edges, "a long, b long")).collect()
