@@ -114,6 +114,18 @@ def _alike(rows: DataFrame, purpose: str) -> tuple[DataFrame, DataFrame]:
     return sets.join(firsts, ["n", "a", "b"]).select("item", "first"), written(places, f"{purpose}-places")
 
 
+def texts_with_words(docs: DataFrame, asked: DataFrame) -> DataFrame:
+    """``word, n_word``: how many different texts hold each word of the written
+    table ``asked``.
+
+    Each of ``k`` copies counts as a ``k``-th, so that words are added up where
+    they are found and never dealt out by text."""
+    copies = written(docs.groupBy("text_key").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1"), "copies")
+    words = docs.join(small(copies), "text_key", "left").select("copies", F.explode(_words(F.col("text"))).alias("word"))
+    return (words.join(small(asked), "word").groupBy("word", F.coalesce("copies", F.lit(1)).alias("copies"))
+            .agg(F.count(F.lit(1)).alias("n")).groupBy("word").agg(F.sum(F.expr("n div copies")).alias("n_word")))
+
+
 def revealing_words(docs: DataFrame) -> DataFrame | None:
     """``text_key, word, strength``: the words that reveal an entity of a text,
     from a table of ``text_key, text``; None if there are none.  Copies of a text
@@ -142,8 +154,7 @@ def revealing_words(docs: DataFrame) -> DataFrame | None:
         return None
     # Only these words are counted over the whole corpus.
     asked = written(pairs.select("word").distinct(), "asked-words")
-    n_word = (docs.select("text_key", F.explode(_words(F.col("text"))).alias("word")).join(small(asked), "word").distinct()
-              .groupBy("word").agg(F.count(F.lit(1)).alias("n_word")))
+    n_word = texts_with_words(docs, asked)
     found = pairs.join(n_word, "word").withColumn("strength", strength(F.col("n_both"), F.col("n_word")))
     places = entity_places.select("text_key", F.col("first").alias("entity"))
     return (found.where(F.col("strength") >= GENERALISE).join(places, "entity")

@@ -139,6 +139,15 @@ def test_a_name_at_either_end_of_a_text_reveals_an_address(spark, form):
     assert len(clean) == 5 and not any("Zoltan" in r["text"] for r in clean)
 
 
+def test_words_are_counted_once_for_all_copies_of_a_text(spark):
+    texts = ["red green", "red green", "red green", "Red", "blue red red", "blue red red", ""]
+    docs = spark.createDataFrame([(t, t) for t in texts], "text_key string, text string")
+    counted = personal_data.texts_with_words(docs, spark.createDataFrame([("red",), ("green",), ("none",)], "word string"))
+    assert {tuple(r) for r in counted.collect()} == {("red", 3), ("green", 1)}
+    # Rows of each text and word are never shuffled.
+    assert "hashpartitioning(text_key" not in counted._jdf.queryExecution().toString()
+
+
 def test_short_names_far_from_an_address_reveal_it(spark):
     # Made-up people and addresses.
     rows = [(i, f"Dear Li, dear 王伟, {words(i, 60)} z@mail.example") for i in range(5)]
