@@ -35,6 +35,8 @@ GROUPS, FAN = 64, 32
 #: cut into tiles, and every pair of tiles is compared.  Small blocks share
 #: tasks, each with an eighth of that.
 TILE_SHINGLES, TILE_POINTS = 2_000_000, 16_000
+#: Bytes of text taken apart at once; their shingles and keys take many times that.
+TEXT_BYTES = 250_000
 #: Sizes of sets are told apart in bands, each so much wider than the one before.
 BAND = 1.4
 
@@ -242,7 +244,7 @@ def _shingles_of(batch: pa.RecordBatch, similarity: Similarity) -> tuple[np.ndar
 def _describe(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """``doc_id, n_shingles, signature, point`` of every text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", TEXT_BYTES):
             shingles, sizes = _shingles_of(batch, similarity)
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(sizes), pa.array(_signatures(shingles, sizes)),
@@ -309,7 +311,7 @@ def _links(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataF
     placed = written(tiled.drop("n_shingles"), "placed")
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", TEXT_BYTES):
             shingles, sizes = _shingles_of(batch, similarity)
             ends = np.cumsum(sizes)
             # An id may belong to several texts; only the described one counts.
@@ -332,7 +334,7 @@ def _meetings(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     Each set spares the keys that most others hold."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", TEXT_BYTES):
             shingles, sizes = _shingles_of(batch, similarity)
             signatures = _signatures(shingles, sizes)
             for row, key, deal in similarity.keys(shingles, sizes):
