@@ -31,6 +31,19 @@ def test_top_k_equals_brute_force(spark, monkeypatch, block):
     assert got == want
 
 
+def test_survey_reads_listeners_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    known = spark.createDataFrame([(str(i % 7), "abcde"[i % 5]) for i in range(35)], "user_id string, artist string")
+    assert choose_survey_artists(known.mapInPandas(count, known.schema), size=4).count() == 3
+    assert read.value == 35
+
+
 def test_survey_artists_equal_brute_force(spark):
     rnd = random.Random(2)
     known = {u: set(rnd.sample("abcdefghij", rnd.randrange(1, 7))) for u in range(40)}
