@@ -31,6 +31,17 @@ def test_top_k_equals_brute_force(spark, monkeypatch, block):
     assert got == want
 
 
+def test_lists_are_complete_where_they_are_made(spark, capsys):
+    """No pair is shuffled to be ranked, and no factor table goes through the driver."""
+    rows = spark.createDataFrame([(0, i, [float(i % 3), 1.0]) for i in range(9)], "cluster_id int, id int, features array<double>")
+    rated = spark.createDataFrame([(1, 2)], "user_idx int, artist_idx int")
+    factorization.new_artists_for_users(rows, rows, rated, 2).explain()
+    plan = capsys.readouterr().out.splitlines()
+    assert not any("Window" in line for line in plan)
+    sent = [plan[i + 1] for i, line in enumerate(plan) if "BroadcastExchange" in line]
+    assert not any("vectors" in line for line in sent)
+
+
 def test_survey_reads_listeners_once(spark):
     read = spark.sparkContext.accumulator(0)
 
