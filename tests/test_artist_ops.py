@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from cadenza.operators import catalog, clustering, features, indexing
 from cadenza.functions.vectors import squared_distance
+from cadenza.plans.context import Stages
 
 
 def test_user_artist_plays_counts_duplicate_songs_twice(spark):
@@ -115,3 +116,12 @@ def test_decode_ids_inverts_the_index(spark, tmp_path):
     rows = spark.createDataFrame([(1,), (0,)], "artist_idx int")
     out = indexing.decode_ids(rows, idx, "artist", "artist_idx", "artist").collect()
     assert sorted((r.artist_idx, r.artist) for r in out) == [(0, "apple"), (1, "pear")]
+
+
+def test_listener_stages_come_from_kept_ratings(spark, sf0001, capsys):
+    s = Stages(spark, sf0001)
+    rows = lambda df: sorted((r["user_id"], r["features"]) for r in df.collect())
+    assert rows(s.user_vectors) == rows(features.user_artist_vectors(s.top_artists, s.artist_index))
+    s.ratings.unionByName(s.rated.drop("cluster_id")).explain()
+    plan = capsys.readouterr().out
+    assert "Scan parquet" in plan and "Join" not in plan
