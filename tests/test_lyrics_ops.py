@@ -72,3 +72,18 @@ def test_tagger_fills_words_the_lexicon_misses(spark):
     filled = {r.word_id: r.tag for r in
               features.tag_vocabulary(vocab, lexicon, suffix_tagger).collect()}
     assert filled == {1: "RB", 2: "VB", 3: None}
+
+
+def test_listener_words_are_not_sorted_play_by_play(spark, capsys):
+    """A play stays one row, and equal and very low counts keep their order."""
+    plays = spark.createDataFrame([("u", s, 1) for s in "aab"] + [("v", "b", 1)], "user_id string, song_id string, play_count int")
+    songs = spark.createDataFrame([("t1", "a"), ("t2", "b"), ("t3", "b")], "track_id string, song_id string")
+    kept = spark.createDataFrame(
+        [(t, w + i, n, c) for i, c in enumerate(features.CLASS_ORDER)
+         for t, w, n in (("t1", 10, 5), ("t2", 20, 5), ("t3", 30, -2 ** 31), ("t3", 40, 7))],
+        "track_id string, word_id int, word_count int, word_class string")
+    found = features.user_lyric_vectors_from_plays(plays, songs, kept, 3)
+    assert {r["user_id"]: r["features"] for r in found.collect()} == {
+        "u": [40, 10, 10, 41, 11, 11, 42, 12, 12], "v": [40, 20, 30, 41, 21, 31, 42, 22, 32]}
+    found.explain()
+    assert not [line for line in capsys.readouterr().out.splitlines() if "Window" in line and "user_id" in line]
