@@ -5,12 +5,14 @@ import os
 import random
 import shutil
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from cadenza.operators import factorization
 from cadenza.operators.survey import choose_survey_artists
 from cadenza.plans import daily, payloads, requests, serving
+from cadenza.plans.context import Stages
 from cadenza.streaming import requests as rq
 from cadenza.streaming.serve import match_pending
 
@@ -31,6 +33,14 @@ def test_top_k_equals_brute_force(spark, monkeypatch, block):
     assert got == want
 
 
+def test_short_targets_meet_only_lists_they_can_improve():
+    asking = factorization._Asking(np.array([1, 2]), np.array([[1.0, 0.0], [0.0, 1.0]]), np.zeros(0, int), np.zeros(0, int), 1, None)
+    assert list(asking.open(0.1)) == [0, 1]
+    asking.meet(np.array([0, 1]), np.array([5, 6]), np.array([[3.0, 0.0], [2.0, 0.5]]), np.array([0, 1]))
+    # The best scores are now 3 and 0.5; an equal score can still win by its id.
+    assert [list(asking.open(most)) for most in (0.4, 0.5, 2.9, 3.0)] == [[], [1], [1], [0, 1]]
+
+
 def test_lists_are_complete_where_they_are_made(spark, capsys):
     """No pair is shuffled to be ranked, and no factor table goes through the driver."""
     rows = spark.createDataFrame([(0, i, [float(i % 3), 1.0]) for i in range(9)], "cluster_id int, id int, features array<double>")
