@@ -78,14 +78,19 @@ def listener_exclusion_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many artists of each existing listener's answer the listener already
     played, and the answer without any of those."""
     s = Stages(spark, data_dir)
-    answers = s.keep(_existing(s)[0])
-    known = s.user_artist.select("user_id", "artist", F.lit(1).alias("known"))
-    counts = answers.join(known, ["user_id", "artist"], "left").groupBy("msg_offset", "user_id").agg(
-        F.count(F.lit(1)).cast("int").alias("answered"), F.count("known").cast("int").alias("repeated"))
-    users = answers.select("user_id").distinct().join(s.user_index, "user_id")
+    requests = s.keep(s.requests_of("existing").select("msg_offset", "user_id"))
+    # Everything below is about the listeners who ask, so no table of all is joined by name.
+    users = s.keep(requests.select("user_id").distinct().join(s.user_index, "user_id"))
     factors, items = s.factors
-    asked = factors.join(users.select(F.col("user_idx").alias("id")), "id", "left_semi")
-    rated = s.rated.join(users.select("user_idx"), "user_idx", "left_semi")
+    asked = s.keep(factors.join(users.select(F.col("user_idx").alias("id")), "id", "left_semi"))
+    rated = s.keep(s.rated.join(users.select("user_idx"), "user_idx", "left_semi").select("user_idx", "artist_idx"))
+    top = factorization.top_artists_for_users(asked, items, TOP_ARTISTS)
+    named = top.join(rated.withColumn("known", F.lit(1)), ["user_idx", "artist_idx"], "left").join(
+        s.artist_index, "artist_idx").join(users, "user_idx")
+    named = s.keep(named.select("user_id", "rank", "artist", "score", "known"))
+    answers = recommend.recommend_existing_users(requests, named)[0]
+    counts = answers.join(named.select("user_id", "artist", "known"), ["user_id", "artist"]).groupBy("msg_offset", "user_id").agg(
+        F.count(F.lit(1)).cast("int").alias("answered"), F.count("known").cast("int").alias("repeated"))
     fresh = factorization.new_artists_for_users(asked, items, rated, TOP_ARTISTS)
     lists = (fresh.join(s.artist_index, "artist_idx").join(users, "user_idx").groupBy("user_id")
              .agg(F.sort_array(F.collect_list(F.struct("rank", "artist"))).alias("ranked")))

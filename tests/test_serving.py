@@ -144,3 +144,17 @@ def test_a_repeated_day_changes_nothing(spark, tmp_path):
         daily.apply_day(dt.date(2026, 2, day), signups, surveyed, known, users, clusters)
         assert sorted(r.signup_id for r in spark.read.parquet(users).collect()) == [1, 2]
     assert spark.read.parquet(clusters).count() == 1
+
+
+def test_exclusion_report_scores_only_listeners_who_ask(spark, sf0001, monkeypatch):
+    scored, score = [], factorization.top_artists_for_users
+    monkeypatch.setattr(factorization, "top_artists_for_users",
+                        lambda users, items, k: scored.append(users.count()) or score(users, items, k))
+    report = requests.listener_exclusion_report(spark, sf0001)
+    assert scored == [report.select("user_id").distinct().count()]
+
+
+def test_answers_of_all_listeners_are_not_broadcast(spark, sf0001, capsys):
+    """Factors and answers of all listeners take little room in files and much in memory."""
+    Stages(spark, sf0001).top_artists_named.explain()
+    assert "SortMergeJoin [user_idx" in capsys.readouterr().out
