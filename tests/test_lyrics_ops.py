@@ -1,6 +1,7 @@
 """Lyric features on hand-built rows."""
 
 from cadenza.operators import features
+from cadenza.plans.context import Stages
 
 
 def _kept(spark, rows):
@@ -87,3 +88,9 @@ def test_listener_words_are_not_sorted_play_by_play(spark, capsys):
         "u": [40, 10, 10, 41, 11, 11, 42, 12, 12], "v": [40, 20, 30, 41, 21, 31, 42, 22, 32]}
     found.explain()
     assert not [line for line in capsys.readouterr().out.splitlines() if "Window" in line and "user_id" in line]
+
+
+def test_lyrics_are_not_shuffled_to_meet_their_tags(spark, sf0001, capsys):
+    Stages(spark, sf0001).tagged.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin [word_id" in plan
